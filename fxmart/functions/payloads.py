@@ -58,3 +58,14 @@ def indicator_payload_reason(status: Column, v: Column) -> Column:
 def variant_text(v: Column, path: str) -> Column:
     """A field as text, with empty text read as NULL."""
     return F.nullif(F.try_variant_get(v, path, "string"), F.lit(""))
+
+
+def number_text(x: Column) -> Column:
+    """A JSON value as plain decimal text: no exponent, no trailing zeros.
+
+    Numbers and numeric strings keep their exact value (up to 18 decimals);
+    other values keep their JSON text, and JSON null stays NULL.
+    """
+    d = F.try_variant_get(x, "$", "decimal(38,18)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(d, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    return F.coalesce(plain, F.try_variant_get(x, "$", "string"))

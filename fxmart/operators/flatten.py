@@ -9,8 +9,8 @@ from fxmart.functions.parsing import month_start
 from fxmart.functions.payloads import (
     fx_payload_reason,
     fx_rates_variant,
-    indicator_contributes,
     indicator_data,
+    number_text,
     parse_body,
     variant_text,
 )
@@ -78,7 +78,7 @@ def fx_rates_explode(payloads: DataFrame, lookup: DataFrame, keep: tuple[str, ..
     rows = entries.select(
         *keep,
         "country_currency_code",
-        F.try_variant_get(F.col("_rate"), "$", "string").alias("usd_exchange_rate"),
+        number_text(F.col("_rate")).alias("usd_exchange_rate"),
         "date_timestamp",
         "date",
         F.lit(FX_SOURCE_LABEL).alias("source"),

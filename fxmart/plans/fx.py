@@ -275,3 +275,21 @@ def csv_export(spark: SparkSession, source_dir: str, warehouse: Warehouse | None
     path = wh.scratch_path("export_exchange_rate")
     transfer_csv.csv_export(t.read("exchange_rate_raw"), path, RAW_FX_COLUMNS)
     return transfer_csv.csv_read(spark, path, RAW_FX_SCHEMA)
+
+
+def fx_stream_upsert(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run the FX upsert stream over the landed payload files until caught up.
+
+    The table starts empty; a later run with the same checkpoint resumes
+    where this one stopped.
+    """
+    from fxmart.streaming.loads import fx_stream_table, start_fx_stream_upsert
+
+    t = TableFolder(spark, source_dir)
+    wh = warehouse or Warehouse(spark)
+    table_path = f"{wh.root}/raw/exchange_rate_stream"
+    query = start_fx_stream_upsert(
+        spark, t.root, t.lookup("currency_lookup"), table_path, f"{wh.root}/stream/fx", f"{wh.root}/checkpoints/fx"
+    )
+    query.awaitTermination()
+    return fx_stream_table(spark, table_path)

@@ -273,3 +273,15 @@ def indicator_csv_extract(
     path = wh.scratch_path("extract_world_bank_raw")
     transfer_csv.csv_export(rows, path, RAW_INDICATOR_COLUMNS)
     return transfer_csv.csv_read(spark, path, RAW_INDICATOR_SCHEMA)
+
+
+def indicator_stream_append(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Run the indicator append stream over the landed page files until caught up."""
+    from fxmart.streaming.loads import start_indicator_stream_append
+
+    t = TableFolder(spark, source_dir)
+    wh = warehouse or Warehouse(spark)
+    table_path = f"{wh.root}/raw/world_bank_raw_stream"
+    query = start_indicator_stream_append(spark, t.root, table_path, f"{wh.root}/checkpoints/indicators")
+    query.awaitTermination()
+    return spark.read.parquet(table_path).select(*RAW_INDICATOR_COLUMNS)
