@@ -142,7 +142,7 @@ def staging_check_run(stg: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "rule_id int, check_name string, column_name string",
     )
     return with_status(
-        F.broadcast(meta).join(counts, "rule_id").select("rule_id", "check_name", "column_name", "failures")
+        meta.join(counts, "rule_id").select("rule_id", "check_name", "column_name", "failures")
     )
 
 
@@ -183,7 +183,7 @@ def check_accepted_values(stg: DataFrame, accepted: DataFrame, columns: Sequence
         .agg(F.count(F.lit(1)).alias("n"))
     )
     allowed = accepted.select(F.inline(entries)).where(F.col("value").isNotNull()).distinct()
-    return counted.join(F.broadcast(allowed), ["column_name", "value"], "left_anti").select("column_name", "value", "n")
+    return counted.join(allowed, ["column_name", "value"], "left_anti").select("column_name", "value", "n")
 
 
 def check_date_format(stg: DataFrame, column: str = "date", fmt: str = "%Y-%m-%d") -> DataFrame:

@@ -173,8 +173,7 @@ def keyed_upsert(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
     wh.write_side_table(
         "raw", "fx_batch_quarantine", rejected.select("batch_id", F.lit("repeated_key").alias("reason"))
     )
-    wh.create_raw("exchange_rate", RAW_FX_SCHEMA)
-    return wh.write_version("exchange_rate", merged)
+    return wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=merged)
 
 
 def _payload_batches(t: TableFolder) -> DataFrame:
@@ -218,8 +217,7 @@ def fx_monthly_load(spark: SparkSession, source_dir: str, warehouse: Warehouse |
         "raw", "fx_payload_quarantine", parsed.where(F.col("reason").isNotNull()).select("payload_id", "reason")
     )
     merged = upsert_payloads(t.read("exchange_rate_raw").select(*RAW_FX_COLUMNS), _payload_batches(t), wh)
-    wh.create_raw("exchange_rate", RAW_FX_SCHEMA)
-    raw = wh.write_version("exchange_rate", merged)
+    raw = wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=merged)
     publish_fx_marts(wh, raw, lookup)
     return wh.mart("fct_usd_avg")
 
@@ -263,8 +261,7 @@ def fx_month_backfill(spark: SparkSession, source_dir: str, warehouse: Warehouse
     )
     fill = supplied.join(listed.where("available").select("country_currency_code", "date"), ["country_currency_code", "date"], "left_semi")
     merged = upsert_payloads(raw, fill, wh)
-    wh.create_raw("exchange_rate", RAW_FX_SCHEMA)
-    wh.write_version("exchange_rate", merged)
+    wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=merged)
     return listed
 
 

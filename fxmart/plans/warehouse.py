@@ -52,7 +52,11 @@ class Warehouse:
 
     # raw tables
     def create_raw(self, table: str, schema: T.StructType, seed: DataFrame | None = None) -> DataFrame:
-        """Create raw ``table`` as version 0, empty or holding ``seed`` (a one-time copy)."""
+        """Create raw ``table`` as version 0, empty or holding ``seed``.
+
+        ``seed`` is either the landed table copied once into the warehouse,
+        or a merge result over it, written as the table's new version.
+        """
         path = self.version_path(table, 0)
         cols = [f.name for f in schema.fields]
         data = seed.select(*cols) if seed is not None else self.spark.createDataFrame([], schema)

@@ -1,4 +1,4 @@
-"""Session-level helpers: where a job may write, and size-checked broadcasts."""
+"""Session-level helpers: where a job may write."""
 
 from __future__ import annotations
 
@@ -6,11 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables are broadcast only when they hold at most this many rows.
-LOOKUP_MAX_ROWS = 200_000
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,16 +46,6 @@ def local_path(path: str) -> str | None:
     return path
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast for ``df`` only after checking that it is small.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
-    without a hint, so the planner falls back to a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def ensure_dir(path: str) -> None:
     """Create a local folder; remote folders are created by the writers."""
     p = local_path(path)

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from fxmart.schemas import RAW_FX_COLUMNS, RAW_FX_SCHEMA
-from fxmart.session import LOOKUP_MAX_ROWS, bounded_broadcast
-
-# Small fixed tables that are joined by broadcast after a size check.
-LOOKUP_TABLES = ("currency_lookup", "indicator_catalog", "name_rules", "check_rules")
 
 
 class TableFolder:
     """Tables stored as ``<root>/<name>.parquet``.
 
-    ``lookup(name)`` returns a lookup table hinted for broadcast once its row
-    count is checked against :data:`fxmart.session.LOOKUP_MAX_ROWS`.
+    ``lookup(name)`` reads a small fixed table as it is.  Joins against it
+    are left to the planner, which broadcasts a side only when its size from
+    file statistics is under ``spark.sql.autoBroadcastJoinThreshold`` (and
+    AQE re-checks with runtime sizes); above that it plans a shuffled join.
+    So no lookup is broadcast without a size check, and no extra job runs.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -27,15 +26,33 @@ class TableFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, spread: bool = True) -> DataFrame:
+        """Read a table; with ``spread``, balance a scan of too few splits.
+
+        A table stored in a few large row groups scans as a few tasks, which
+        leaves most cores idle during parsing.  Such a scan is redistributed
+        round-robin to the session's parallelism.  A large table already
+        scans as many splits and is left alone, so no shuffle is added.
+        """
+        df = self.spark.read.parquet(self.path(name))
+        if spread:
+            df = spread_partitions(df)
+        return df
 
     def lookup(self, name: str) -> DataFrame:
         if name not in self._lookups:
-            self._lookups[name] = bounded_broadcast(self.read(name), LOOKUP_MAX_ROWS)
+            self._lookups[name] = self.read(name, spread=False)
         return self._lookups[name]
 
 
+def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` to at least ``min_partitions`` when its scan has fewer."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
+
+
 def raw_table_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read the raw exchange-rate table under its declared all-text schema.
 

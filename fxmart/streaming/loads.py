@@ -5,8 +5,10 @@ its usable documents and merges them into a raw table partitioned by month.
 A month's winning row per currency is the one from the latest fetch
 (``fetched_at``, then ``payload_id``), whatever the arrival order, so
 replaying a micro-batch after a restart, or a late fetch of an old month,
-gives the same table.  A micro-batch rewrites only the month partitions it
-touches (dynamic partition overwrite), never the whole table.
+gives the same table.  The table holds one row per (currency, month), so its
+size is bounded by the key space; it is partitioned by year and a
+micro-batch rewrites only the year partitions it touches (dynamic partition
+overwrite), never the whole table.
 
 Indicator append: contributing pages are flattened and appended through
 Spark's file sink, whose commit log makes each micro-batch land exactly once
@@ -22,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fxmart.operators import flatten, merge
 from fxmart.schemas import RAW_FX_COLUMNS, RAW_INDICATOR_COLUMNS
+from fxmart.sources.tables import spread_partitions
 
 FX_PAYLOAD_SCHEMA = T.StructType(
     [
@@ -44,13 +47,14 @@ INDICATOR_PAYLOAD_SCHEMA = T.StructType(
         T.StructField("body", T.StringType()),
     ]
 )
-# The streamed FX table keeps the winning fetch of each key for later merges.
+# The streamed FX table keeps the winning fetch of each key for later merges,
+# partitioned by the year of the month (``part_year``).
 FX_TABLE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in RAW_FX_COLUMNS if c != "date"]
+    [T.StructField(c, T.StringType()) for c in RAW_FX_COLUMNS]
     + [
         T.StructField("fetched_at", T.TimestampType()),
         T.StructField("payload_id", T.LongType()),
-        T.StructField("date", T.StringType()),
+        T.StructField("part_year", T.StringType()),
     ]
 )
 _FX_KEYS = ["country_currency_code", "date"]
@@ -79,7 +83,13 @@ def _read_fx_table(spark: SparkSession, path: str) -> DataFrame | None:
 def merge_fx_micro_batch(
     spark: SparkSession, batch: DataFrame, epoch_id: int, lookup: DataFrame, table_path: str, work_path: str
 ) -> None:
-    """Merge one micro-batch of FX payloads into the month-partitioned table."""
+    """Merge one micro-batch of FX payloads into the month-partitioned table.
+
+    Only the month partitions present in the micro-batch are read and
+    rewritten.  Every intermediate is written under ``work_path`` keyed by
+    the epoch, so a replayed epoch overwrites its own files.
+    """
+    batch = spread_partitions(batch)
     parsed = flatten.with_fx_parse(batch)
     parsed.where(F.col("reason").isNotNull()).select("payload_id", "reason").write.mode("overwrite").parquet(
         f"{work_path}/quarantine/epoch={epoch_id}"
@@ -89,21 +99,25 @@ def merge_fx_micro_batch(
     staged_in = f"{work_path}/incoming/epoch={epoch_id}"
     incoming.write.mode("overwrite").parquet(staged_in)
     incoming = spark.read.parquet(staged_in)
-    months = [r["date"] for r in incoming.select("date").distinct().collect()]
-    if not months:
+    incoming = incoming.withColumn("part_year", F.substring("date", 1, 4))
+    years = [r["part_year"] for r in incoming.select("part_year").distinct().collect()]
+    if not years:
         return
     current = _read_fx_table(spark, table_path)
     both = incoming.select(*FX_TABLE_SCHEMA.names)
     if current is not None:
-        both = current.where(F.col("date").isin(months)).unionByName(both)
+        both = current.where(F.col("part_year").isin(years)).unionByName(both)
     merged = merge.latest_per_key(both, _FX_KEYS, _FX_VALUES, ["fetched_at", "payload_id"])
     staged = f"{work_path}/merged/epoch={epoch_id}"
-    merged.select(*FX_TABLE_SCHEMA.names).write.mode("overwrite").parquet(staged)
+    merged.withColumn("part_year", F.substring("date", 1, 4)).select(*FX_TABLE_SCHEMA.names).write.mode(
+        "overwrite"
+    ).parquet(staged)
     (
         spark.read.parquet(staged)
+        .repartition("part_year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
+        .partitionBy("part_year")
         .parquet(table_path)
     )
 
