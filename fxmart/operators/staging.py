@@ -9,7 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxmart.functions.parsing import date_parts, parse_int_text, rate_to_decimal
+from fxmart.functions.parsing import (
+    INTEGER_RE,
+    ISO_DATE_RE,
+    NUMBER_RE,
+    date_parts,
+    parse_int_text,
+    rate_to_decimal,
+)
 from fxmart.schemas import STG_FX_COLUMNS, STG_INDICATOR_COLUMNS
 
 # Above this many name rules the rules are matched by a join instead of one
@@ -121,3 +128,47 @@ def stg_worldbank(raw: DataFrame, name_rules: DataFrame) -> DataFrame:
         parse_int_text(F.col("year")).alias("year"),
         F.col("value").cast("double").alias("indicator_value"),
     ).select(*STG_INDICATOR_COLUMNS)
+
+
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_strip(col: str) -> str:
+    return f"regexp_replace({col}, {sql_literal(r'\A\s+|\s+\z')}, '')"
+
+
+def stg_exchange_rate_sql(raw: str, lookup: str) -> str:
+    """Spark SQL of :func:`stg_exchange_rate` over catalog relations ``raw`` and ``lookup``.
+
+    Used to publish the staging relation as a view: the view is re-resolved
+    at every read, so it reflects appends and new versions of ``raw``.
+    """
+    rate = _sql_strip("r.usd_exchange_rate")
+    return f"""
+SELECT l.country_code, r.country_name, r.country_currency_code,
+       CASE WHEN {rate} RLIKE {sql_literal(NUMBER_RE)} THEN try_cast({rate} AS DECIMAL(8,3)) END AS exchange_rate,
+       r.date,
+       CAST(year(r._d) AS INT) AS year, CAST(month(r._d) AS INT) AS month, CAST(day(r._d) AS INT) AS day
+FROM (SELECT *, CASE WHEN date RLIKE {sql_literal(ISO_DATE_RE)} THEN try_to_date(date, 'yyyy-MM-dd') END AS _d
+      FROM {raw}) r
+LEFT JOIN {lookup} l ON r.country_currency_code = l.country_currency_code
+"""
+
+
+def stg_worldbank_sql(raw: str, rules: str) -> str:
+    """Spark SQL of :func:`stg_worldbank` over catalog relations ``raw`` and ``rules``."""
+    year = _sql_strip("w.year")
+    return f"""
+WITH names AS (SELECT DISTINCT country_name FROM {raw} WHERE country_name IS NOT NULL),
+m AS (
+    SELECT n.country_name, max_by(r.canonical_name, length(r.prefix)) AS canonical
+    FROM names n JOIN {rules} r ON startswith(n.country_name, r.prefix)
+    GROUP BY n.country_name
+)
+SELECT w.country_code, coalesce(m.canonical, w.country_name) AS country_name, w.indicator_code, w.indicator_name,
+       CASE WHEN {year} RLIKE {sql_literal(INTEGER_RE)} THEN try_cast({year} AS INT) END AS year,
+       CAST(w.value AS DOUBLE) AS indicator_value
+FROM {raw} w LEFT JOIN m ON m.country_name = w.country_name
+"""

@@ -194,9 +194,15 @@ def upsert_payloads(target: DataFrame, batches: DataFrame, wh: Warehouse) -> Dat
     return merged
 
 
-def publish_fx_marts(wh: Warehouse, raw: DataFrame, lookup: DataFrame) -> None:
-    """Republish the staging view over ``raw`` and rebuild both FX marts."""
-    stg = wh.publish_view("stg_exchange_rate", staging.stg_exchange_rate(raw, lookup))
+def publish_fx_staging(wh: Warehouse, lookup: DataFrame) -> DataFrame:
+    """(Re)publish the FX staging view over the warehouse's raw exchange-rate table."""
+    lk = wh.register_lookup("currency_lookup", lookup)
+    sql = staging.stg_exchange_rate_sql(wh.table_name("raw", "exchange_rate"), lk)
+    return wh.publish_view("stg_exchange_rate", sql)
+
+
+def publish_fx_marts(wh: Warehouse, stg: DataFrame) -> None:
+    """Rebuild both FX marts from the staged rows."""
     wh.overwrite_mart("fct_usd_avg", marts.fct_usd_avg(stg))
     wh.overwrite_mart("dim_countries", marts.dim_countries(stg))
 
@@ -217,8 +223,8 @@ def fx_monthly_load(spark: SparkSession, source_dir: str, warehouse: Warehouse |
         "raw", "fx_payload_quarantine", parsed.where(F.col("reason").isNotNull()).select("payload_id", "reason")
     )
     merged = upsert_payloads(t.read("exchange_rate_raw").select(*RAW_FX_COLUMNS), _payload_batches(t), wh)
-    raw = wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=merged)
-    publish_fx_marts(wh, raw, lookup)
+    wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=merged)
+    publish_fx_marts(wh, publish_fx_staging(wh, lookup))
     return wh.mart("fct_usd_avg")
 
 
@@ -226,7 +232,7 @@ def fx_marts_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse
     """Rebuild only the FX marts from the current raw table; returns the country dimension."""
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    publish_fx_marts(wh, t.read("exchange_rate_raw"), t.lookup("currency_lookup"))
+    publish_fx_marts(wh, staging.stg_exchange_rate(t.read("exchange_rate_raw"), t.lookup("currency_lookup")))
     return wh.mart("dim_countries")
 
 

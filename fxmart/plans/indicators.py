@@ -188,9 +188,15 @@ def indicator_missing_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # loads ---------------------------------------------------------------------------------------
 
-def publish_indicator_marts(wh: Warehouse, raw: DataFrame, name_rules: DataFrame) -> None:
-    """Republish the staging view over ``raw`` and rebuild both indicator marts."""
-    stg = wh.publish_view("stg_worldbank", staging.stg_worldbank(raw, name_rules))
+def publish_indicator_staging(wh: Warehouse, name_rules: DataFrame) -> DataFrame:
+    """(Re)publish the indicator staging view over the warehouse's raw indicator table."""
+    rules = wh.register_lookup("name_rules", name_rules)
+    sql = staging.stg_worldbank_sql(wh.table_name("raw", "world_bank_raw"), rules)
+    return wh.publish_view("stg_worldbank", sql)
+
+
+def publish_indicator_marts(wh: Warehouse, stg: DataFrame) -> None:
+    """Rebuild both indicator marts from the staged rows."""
     wh.overwrite_mart("fct_worldbank", marts.fct_worldbank(stg))
     wh.overwrite_mart("dim_indicators", marts.dim_indicators(stg))
 
@@ -211,7 +217,7 @@ def indicator_yearly_load(
     rows = flatten.indicator_raw_rows(t.read("indicator_payloads"), date_retrieved or run_timestamp())
     if not rows.isEmpty():
         wh.append("world_bank_raw", rows)
-    publish_indicator_marts(wh, wh.raw("world_bank_raw"), t.lookup("name_rules"))
+    publish_indicator_marts(wh, publish_indicator_staging(wh, t.lookup("name_rules")))
     return wh.mart("fct_worldbank")
 
 
@@ -219,7 +225,7 @@ def indicator_marts_refresh(spark: SparkSession, source_dir: str, warehouse: War
     """Rebuild only the indicator marts from the current raw table; returns the dimension."""
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    publish_indicator_marts(wh, t.read("indicator_raw"), t.lookup("name_rules"))
+    publish_indicator_marts(wh, staging.stg_worldbank(t.read("indicator_raw"), t.lookup("name_rules")))
     return wh.mart("dim_indicators")
 
 
@@ -285,3 +291,33 @@ def indicator_stream_append(spark: SparkSession, source_dir: str, warehouse: War
     query = start_indicator_stream_append(spark, t.root, table_path, f"{wh.root}/checkpoints/indicators")
     query.awaitTermination()
     return spark.read.parquet(table_path).select(*RAW_INDICATOR_COLUMNS)
+
+
+def staging_views(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish both staging relations as views over warehouse raw tables.
+
+    The raw tables are created from the landed raw tables; the views keep
+    their SQL, so later appends and new raw versions show through them
+    without a rebuild.  Returns, per view, its name, the raw table it reads
+    and the rows it shows now.
+    """
+    from fxmart.plans.fx import publish_fx_staging
+    from fxmart.schemas import RAW_FX_SCHEMA
+
+    t = TableFolder(spark, source_dir)
+    wh = warehouse or Warehouse(spark)
+    wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=t.read("exchange_rate_raw"))
+    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw"))
+    fx_view = publish_fx_staging(wh, t.lookup("currency_lookup"))
+    wb_view = publish_indicator_staging(wh, t.lookup("name_rules"))
+
+    def summary(view: DataFrame, name: str, raw: str) -> DataFrame:
+        return view.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(wh.view_name(name)).alias("view_name"),
+            F.lit(wh.table_name("raw", raw)).alias("raw_table"),
+            "row_count",
+        )
+
+    return summary(fx_view, "stg_exchange_rate", "exchange_rate").unionByName(
+        summary(wb_view, "stg_worldbank", "world_bank_raw")
+    )

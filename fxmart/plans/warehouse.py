@@ -109,12 +109,22 @@ class Warehouse:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    # staging views
-    def publish_view(self, view: str, rows: DataFrame) -> DataFrame:
-        """Publish a staging relation as a temporary view named ``<name>_staging_<view>``."""
-        qualified = f"{self.db('staging')}_{view}"
-        rows.createOrReplaceTempView(qualified)
-        return self.spark.table(qualified)
+    # lookups and staging views
+    def register_lookup(self, table: str, rows: DataFrame) -> str:
+        """Expose a lookup table to SQL as ``<name>_raw_<table>``; returns that name."""
+        name = f"{self.db('raw')}_{table}"
+        rows.createOrReplaceTempView(name)
+        return name
 
     def view_name(self, view: str) -> str:
         return f"{self.db('staging')}_{view}"
+
+    def publish_view(self, view: str, sql: str) -> DataFrame:
+        """Publish a staging relation as a SQL view ``<name>_staging_<view>``.
+
+        The view keeps its SQL text, so every read re-resolves the raw
+        tables: later appends and new versions show without a rebuild.
+        """
+        name = self.view_name(view)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+        return self.spark.table(name)
