@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -321,3 +322,102 @@ def staging_views(spark: SparkSession, source_dir: str, warehouse: Warehouse | N
     return summary(fx_view, "stg_exchange_rate", "exchange_rate").unionByName(
         summary(wb_view, "stg_worldbank", "world_bank_raw")
     )
+
+
+PageFetch = Callable[[DataFrame], DataFrame]
+
+
+def indicator_page_urls(missing: DataFrame, base: str) -> DataFrame:
+    """The URL of each missing page of an indicator request."""
+    return missing.withColumn(
+        "url",
+        F.concat(
+            F.lit(base + "/countries/"), F.col("country_request"), F.lit("/indicators/"), F.col("indicator_request"),
+            F.lit("?format=json&per_page="), F.col("per_page").cast("string"), F.lit("&page="), F.col("page").cast("string"),
+        ),
+    )
+
+
+def http_page_fetch(fetch, base: str, pause_seconds: float = 1.0, tasks: int | None = None) -> PageFetch:
+    """A page fetcher that calls ``fetch(url)`` on the executors for every missing page."""
+    from fxmart.sources.api import fetch_documents
+
+    def run(missing: DataFrame) -> DataFrame:
+        docs = fetch_documents(indicator_page_urls(missing, base), fetch, pause_seconds=pause_seconds, tasks=tasks)
+        return docs.where(F.col("body").isNotNull()).select(
+            "country_request", "indicator_request", "page", "per_page", "http_status", "fetched_at", "body"
+        )
+
+    return run
+
+
+def complete_indicator_pages(
+    spark: SparkSession, payloads: DataFrame, fetch_pages: PageFetch, wh: Warehouse, max_rounds: int = 20
+) -> DataFrame:
+    """Fetch missing pages round after round until none is missing or a round does not help.
+
+    Every round lists the missing pages of the landed set, fetches them, and
+    appends what came back to the warehouse's landed-page table with fresh
+    payload ids; the next round starts from that table.  Returns the final
+    landed set.
+    """
+    cols = payloads.columns
+    landed = wh.write_side_table("raw", "indicator_pages", payloads.select(*cols), mode="overwrite")
+    before = None
+    for _ in range(max_rounds):
+        missing = wh.materialize(reports.indicator_missing_pages(landed), "missing_pages")
+        count = missing.count()
+        if count == 0 or (before is not None and count >= before):
+            break
+        before = count
+        top = landed.agg(F.max("payload_id")).scalar()
+        fetched = fetch_pages(missing).withColumn(
+            "payload_id", F.coalesce(top, F.lit(0)) + 1 + F.monotonically_increasing_id()
+        )
+        fetched = wh.materialize(fetched.select(*cols), "fetched_pages")
+        if flatten.indicator_envelope_filter(fetched).isEmpty():
+            break
+        landed = wh.write_side_table("raw", "indicator_pages", fetched, mode="append")
+    return landed
+
+
+def indicator_page_completion_load(
+    spark: SparkSession,
+    source_dir: str,
+    fetch_pages: PageFetch,
+    date_retrieved: str | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Complete every multi-page request, then load the complete series.
+
+    The landed pages are completed with :func:`complete_indicator_pages`;
+    the non-null observations of every contributing page are appended to
+    the raw indicator table and the indicator marts rebuilt.  Returns, per
+    request, its page count and how many of its pages are now landed.
+    """
+    t = TableFolder(spark, source_dir)
+    wh = warehouse or Warehouse(spark)
+    landed = complete_indicator_pages(spark, t.read("indicator_payloads"), fetch_pages, wh)
+    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw"))
+    rows = flatten.indicator_raw_rows(landed, date_retrieved or run_timestamp())
+    if not rows.isEmpty():
+        wh.append("world_bank_raw", rows)
+    publish_indicator_marts(wh, publish_indicator_staging(wh, t.lookup("name_rules")))
+    return page_completion_report(landed)
+
+
+def page_completion_report(landed: DataFrame) -> DataFrame:
+    """Per request: pages announced by its latest good page, pages landed good, pages missing."""
+    req = ["country_request", "indicator_request", "per_page"]
+    scan = reports.indicator_payload_scan(landed).join(
+        landed.select("payload_id", "per_page", "fetched_at"), "payload_id"
+    )
+    good = scan.where(F.col("error").isNull() & F.col("pages").isNotNull())
+    announced = good.groupBy(*req).agg(
+        F.max_by("pages", F.struct("fetched_at", "payload_id")).alias("pages"),
+        F.countDistinct("page").alias("pages_landed"),
+    )
+    missing = reports.indicator_missing_pages(landed).groupBy(*req).agg(F.count(F.lit(1)).alias("pages_missing"))
+    return announced.join(missing, req, "left").select(
+        *req, "pages", "pages_landed", F.coalesce("pages_missing", F.lit(0)).alias("pages_missing")
+    )
