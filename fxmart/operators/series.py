@@ -139,7 +139,7 @@ def fx_rate_changes(stg_fx: DataFrame) -> DataFrame:
             & F.col("month").isNotNull()
         )
         .groupBy("country_currency_code", "year", "month")
-        .agg(F.avg(F.col("exchange_rate").cast("double")).alias("monthly_rate"))
+        .agg((F.sum("exchange_rate").cast("double") / F.count("exchange_rate")).alias("monthly_rate"))
         .withColumn("_idx", F.col("year") * 12 + F.col("month") - 1)
     )
     prev = _previous("monthly_rate", ["country_currency_code"], "_idx")

@@ -17,7 +17,7 @@ WITH stg AS (
     ) d
 )
 , monthly AS (
-    SELECT country_currency_code, year, month, AVG(CAST(exchange_rate AS DOUBLE)) AS monthly_rate
+    SELECT country_currency_code, year, month, CAST(SUM(exchange_rate) AS DOUBLE) / COUNT(exchange_rate) AS monthly_rate
     FROM stg
     WHERE country_currency_code IS NOT NULL AND exchange_rate IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
     GROUP BY 1, 2, 3

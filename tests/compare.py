@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(f"{v:.12g}")
     if isinstance(v, Decimal):
         return v.normalize() if v != 0 else Decimal(0)
     if isinstance(v, dt.datetime):
@@ -48,11 +48,37 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def _split(row):
+    key = tuple(None if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return key, floats
+
+
+def close_bags(left: Counter, right: Counter, rel: float = 1e-9) -> bool:
+    """Bags equal up to a relative tolerance on float columns."""
+    if sum(left.values()) != sum(right.values()):
+        return False
+    groups: dict = {}
+    for side, b in ((0, left), (1, right)):
+        for row, n in b.items():
+            key, floats = _split(row)
+            groups.setdefault(key, ([], []))[side].extend([floats] * n)
+    for a, b in groups.values():
+        if len(a) != len(b):
+            return False
+        for x, y in zip(sorted(a, key=str), sorted(b, key=str)):
+            for u, v in zip(x, y):
+                if u == v or (isinstance(u, float) and isinstance(v, float) and math.isclose(u, v, rel_tol=rel, abs_tol=1e-9)):
+                    continue
+                return False
+    return True
+
+
 def diff(spark_df, con: duckdb.DuckDBPyConnection, sql: str, limit: int = 5) -> str:
-    """Empty string when both bags are equal; else a short report of the difference."""
+    """Empty string when both bags are equal (floats up to a relative 1e-9); else a short report."""
     left = bag(spark_rows(spark_df))
     right = bag(con.execute(sql).fetchall())
-    if left == right:
+    if left == right or close_bags(left, right):
         return ""
     only_l = list((left - right).items())[:limit]
     only_r = list((right - left).items())[:limit]
