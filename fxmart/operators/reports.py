@@ -232,16 +232,21 @@ def indicator_missing_pages(payloads: DataFrame) -> DataFrame:
 def currency_cross_rates(payloads: DataFrame) -> DataFrame:
     """Cross rates between all quoted currencies of each month's latest snapshot.
 
-    The latest usable payload per run month is picked with a window; its
+    The latest usable payload per run month is picked by a map-side
+    ``max_by`` over (fetched_at, payload_id), so only ids are shuffled; its
     positive rates are then paired inside the row (a second explode of the
-    same map), so the pairs never need a join or a shuffle.  Output per month
-    is bounded by the square of the number of quoted currencies.
+    same map), so the pairs need no join.  Output per month is bounded by
+    the square of the number of quoted currencies.
     """
     p = usable_fx_payloads(payloads).select(
         "payload_id", "fetched_at", month_start(F.col("run_date")).alias("date"), "_v"
     )
-    w = Window.partitionBy("date").orderBy(F.col("fetched_at").desc(), F.col("payload_id").desc())
-    latest = p.where(F.col("date").isNotNull()).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    chosen = (
+        p.where(F.col("date").isNotNull())
+        .groupBy("date")
+        .agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"))
+    )
+    latest = p.join(chosen, ["date", "payload_id"], "left_semi")
     rates = latest.select(
         "date",
         F.map_filter(
@@ -257,3 +262,29 @@ def currency_cross_rates(payloads: DataFrame) -> DataFrame:
         F.col("base") != F.col("quote")
     )
     return pairs.select("date", "base", "quote", (F.col("_rq") / F.col("_rb")).alias("cross_rate"))
+
+
+def fx_fetch_lag(payloads: DataFrame) -> DataFrame:
+    """How late each run month's rates were fetched.
+
+    Per run month: payloads landed, how many are usable, the first usable
+    fetch time, and whole days from the month's start (UTC midnight) to it.
+    """
+    p = with_fx_month(payloads)
+    agg = p.groupBy("date").agg(
+        F.count(F.lit(1)).alias("payloads"),
+        F.count_if(F.col("reason").isNull()).alias("usable"),
+        F.min(F.when(F.col("reason").isNull(), F.col("fetched_at"))).alias("first_usable_fetch"),
+    )
+    month_epoch = F.unix_date(F.to_date("date")).cast("bigint") * 86400
+    lag = F.floor((F.unix_seconds("first_usable_fetch") - month_epoch) / 86400).cast("int")
+    return agg.select("date", "payloads", "usable", "first_usable_fetch", lag.alias("lag_days"))
+
+
+def with_fx_month(payloads: DataFrame) -> DataFrame:
+    """Rates payloads with their run month (``date``) and unusable ``reason``."""
+    v = parse_body("body")
+    return payloads.select(
+        "payload_id", "fetched_at", month_start(F.col("run_date")).alias("date"),
+        fx_payload_reason(F.col("http_status"), v).alias("reason"),
+    )

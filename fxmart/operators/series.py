@@ -207,3 +207,19 @@ def currency_count_approx(stg_fx: DataFrame, rsd: float = 0.01) -> DataFrame:
     return stg_fx.where(F.col("year").isNotNull()).groupBy("year").agg(
         F.approx_count_distinct("country_currency_code", rsd).cast("bigint").alias("currencies")
     )
+
+
+def fx_rate_volatility(changes: DataFrame) -> DataFrame:
+    """Yearly volatility of each currency: sample std-dev of its month-over-month % changes.
+
+    ``changes`` is the output of :func:`fx_rate_changes`.  ``n_changes``
+    counts the months of the year with a change; volatility is NULL below two.
+    """
+    c = changes.where(F.col("change_pct").isNotNull())
+    agg = c.groupBy("country_currency_code", "year").agg(
+        F.count(F.lit(1)).alias("n_changes"), F.stddev_samp("change_pct").alias("_sd")
+    )
+    return agg.select(
+        "country_currency_code", "year", "n_changes",
+        F.when(F.col("n_changes") >= 2, F.col("_sd")).alias("volatility_pct"),
+    )

@@ -296,3 +296,13 @@ def fx_stream_upsert(spark: SparkSession, source_dir: str, warehouse: Warehouse
     )
     query.awaitTermination()
     return fx_stream_table(spark, table_path)
+
+
+def fx_rate_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly volatility of each currency's month-over-month rate changes."""
+    return series.fx_rate_volatility(series.fx_rate_changes(_stg(TableFolder(spark, source_dir))))
+
+
+def fx_fetch_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run month: payloads landed, usable ones, and the days to the first usable fetch."""
+    return reports.fx_fetch_lag(TableFolder(spark, source_dir).read("fx_payloads"))

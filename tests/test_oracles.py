@@ -69,6 +69,9 @@ JOBS = {
     "check_suite": quality.check_suite,
     "currency_cross_rates": fx.currency_cross_rates,
     "fx_month_backfill": fx.fx_month_backfill,
+    "fx_payload_scan": fx.fx_payload_scan,
+    "fx_rate_volatility": fx.fx_rate_volatility,
+    "fx_fetch_lag": fx.fx_fetch_lag,
 }
 SQL = oracle_queries()
 CASES = sorted(n for n in JOBS if n in SQL)
