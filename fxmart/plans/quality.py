@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fxmart.operators import quality, staging
 from fxmart.sources.tables import TableFolder

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -27,7 +26,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; name a folder that every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="fxmart-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
@@ -35,19 +33,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/fxmart/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path of ``path``, or None for a remote URI."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder; remote folders are created by the writers."""
-    p = local_path(path)
-    if p is not None:
-        os.makedirs(p, exist_ok=True)
