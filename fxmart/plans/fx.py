@@ -183,12 +183,19 @@ def _payload_batches(t: TableFolder) -> DataFrame:
 
 
 def upsert_payloads(target: DataFrame, batches: DataFrame, wh: Warehouse) -> DataFrame:
-    """Merge exploded payload rows into ``target`` in (fetched_at, payload_id) order."""
+    """Merge exploded payload rows into ``target`` in (fetched_at, payload_id) order.
+
+    The exploded rows are written once and read back, so the documents are
+    parsed a single time.  A rates document cannot repeat a key: its rates
+    keys are unique (a duplicate key makes the body malformed) and all its
+    rows carry the document's month, so no batch needs rejecting.
+    """
     merged, _ = merge.keyed_upsert(
         target,
-        batches,
+        wh.materialize(batches, "payload_rows"),
         order_cols=("fetched_at", "payload_id"),
         batch_col="payload_id",
+        reject_repeated_keys=False,
         stage=wh.materialize,
     )
     return merged
