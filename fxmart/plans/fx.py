@@ -224,12 +224,17 @@ def fx_monthly_load(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     """
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    lookup = t.lookup("currency_lookup")
-    parsed = flatten.with_fx_parse(t.read("fx_payloads"))
+    return load_fx_payloads(wh, t.read("exchange_rate_raw"), t.read("fx_payloads"), t.lookup("currency_lookup"))
+
+
+def load_fx_payloads(wh: Warehouse, target: DataFrame, payloads: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Quarantine unusable payloads, upsert the rest into ``target`` and rebuild the FX marts."""
+    parsed = flatten.with_fx_parse(payloads)
     wh.write_side_table(
         "raw", "fx_payload_quarantine", parsed.where(F.col("reason").isNotNull()).select("payload_id", "reason")
     )
-    merged = upsert_payloads(t.read("exchange_rate_raw").select(*RAW_FX_COLUMNS), _payload_batches(t), wh)
+    batches = flatten.fx_rates_explode(payloads, lookup, keep=("payload_id", "fetched_at"))
+    merged = upsert_payloads(target.select(*RAW_FX_COLUMNS), batches, wh)
     wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=merged)
     publish_fx_marts(wh, publish_fx_staging(wh, lookup))
     return wh.mart("fct_usd_avg")

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return.
 
 Each ``<query>.sql`` file reads the input tables as views named after them.
 The test suite runs these statements in DuckDB and compares the results with

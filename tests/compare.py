@@ -1,4 +1,4 @@
-"""Bag-of-rows comparison of Spark results with DuckDB reference SQL."""
+"""Bag-of-rows comparison of Spark results with DuckDB expected-result SQL."""
 
 from __future__ import annotations
 

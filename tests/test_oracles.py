@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same bag of rows as that SQL."""
+"""Each query with expected-result SQL returns the same bag of rows as that SQL."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from fxmart.plans import fx, indicators, quality, transfer
 from fxmart.plans.sql import oracle_queries
 from tests.compare import diff, duckdb_over
 
-# Query functions that have reference SQL, by query name.
+# Query functions that have expected-result SQL, by query name.
 JOBS = {
     "stg_exchange_rate": fx.stg_exchange_rate,
     "fct_usd_avg": fx.fct_usd_avg,

@@ -13,7 +13,7 @@ from tests.conftest import data_root
 
 
 def python_records(content: str):
-    """Reference tokenisation: header skipped, empty fields read as None."""
+    """Expected tokenisation: header skipped, empty fields read as None."""
     rows = list(csv.reader(io.StringIO(content, newline="")))
     return [[f if f != "" else None for f in r] for r in rows[1:]]
 
