@@ -157,23 +157,60 @@ def append_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | Non
     return wh.raw("exchange_rate")
 
 
+# The raw FX table is partitioned by the year of its date text (``none`` when
+# the text does not start with four digits).  Rows with equal dates share a
+# partition, so a merge on (currency, date) reads and rewrites only the years
+# its batches hold.
+FX_PARTITION = "date_year"
+
+
+def fx_partition_value(col: str = "date") -> F.Column:
+    c = F.col(col)
+    return F.when(c.rlike(r"\A\d{4}"), F.substring(c, 1, 4)).otherwise(F.lit("none"))
+
+
+def create_fx_raw(wh: Warehouse, seed: DataFrame | None = None) -> DataFrame:
+    """The warehouse's raw exchange-rate table, year-partitioned, optionally seeded."""
+    return wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=seed, partition=(FX_PARTITION, fx_partition_value()))
+
+
+def fx_raw(wh: Warehouse) -> DataFrame:
+    """The current raw exchange-rate table in its declared columns."""
+    return wh.raw("exchange_rate").select(*RAW_FX_COLUMNS)
+
+
+def upsert_into_fx_raw(wh: Warehouse, batches: DataFrame, **merge_args) -> DataFrame:
+    """Merge ordered batches into the year partitions of the raw table they touch.
+
+    The batch rows are written once; their distinct years (bounded by the
+    calendar) select the target partitions, so the scan is pruned to them,
+    and only those partitions get a new version.  Returns the rejected
+    batch ids.
+    """
+    staged = wh.materialize(batches.withColumn(FX_PARTITION, fx_partition_value()), "batch_rows")
+    years = [r[0] for r in staged.select(FX_PARTITION).distinct().collect()]
+    if not years:
+        return staged.select(merge_args.get("batch_col", "batch_id")).where(F.lit(False))
+    target = wh.raw("exchange_rate").where(F.col(FX_PARTITION).isin(years)).select(*RAW_FX_COLUMNS)
+    merged, rejected = merge.keyed_upsert(target, staged.drop(FX_PARTITION), stage=wh.materialize, **merge_args)
+    wh.replace_partitions("exchange_rate", merged)
+    return rejected
+
+
 def keyed_upsert(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the incoming batches into the raw table on (currency, date).
 
-    Batches that repeat a key are quarantined whole; the merged table is
-    written as a new table version.
+    Batches that repeat a key are quarantined whole; the touched year
+    partitions of the raw table are written as a new table version.
     """
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    merged, rejected = merge.keyed_upsert(
-        t.read("exchange_rate_raw").select(*RAW_FX_COLUMNS),
-        t.read("fx_batch_rows"),
-        stage=wh.materialize,
-    )
+    create_fx_raw(wh, seed=t.read("exchange_rate_raw"))
+    rejected = upsert_into_fx_raw(wh, t.read("fx_batch_rows"))
     wh.write_side_table(
         "raw", "fx_batch_quarantine", rejected.select("batch_id", F.lit("repeated_key").alias("reason"))
     )
-    return wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=merged)
+    return fx_raw(wh)
 
 
 def _payload_batches(t: TableFolder) -> DataFrame:
@@ -182,29 +219,23 @@ def _payload_batches(t: TableFolder) -> DataFrame:
     )
 
 
-def upsert_payloads(target: DataFrame, batches: DataFrame, wh: Warehouse) -> DataFrame:
-    """Merge exploded payload rows into ``target`` in (fetched_at, payload_id) order.
+# Rates documents apply in fetch order.  A document cannot repeat a key: its
+# rates keys are unique (a duplicate key makes the body malformed) and all its
+# rows carry the document's month, so no document needs rejecting.
+PAYLOAD_ORDER = dict(order_cols=("fetched_at", "payload_id"), batch_col="payload_id", reject_repeated_keys=False)
 
-    The exploded rows are written once and read back, so the documents are
-    parsed a single time.  A rates document cannot repeat a key: its rates
-    keys are unique (a duplicate key makes the body malformed) and all its
-    rows carry the document's month, so no batch needs rejecting.
-    """
-    merged, _ = merge.keyed_upsert(
-        target,
-        wh.materialize(batches, "payload_rows"),
-        order_cols=("fetched_at", "payload_id"),
-        batch_col="payload_id",
-        reject_repeated_keys=False,
-        stage=wh.materialize,
-    )
+
+def upsert_payloads(target: DataFrame, batches: DataFrame, wh: Warehouse) -> DataFrame:
+    """Merge exploded payload rows into ``target`` in (fetched_at, payload_id) order."""
+    merged, _ = merge.keyed_upsert(target, wh.materialize(batches, "payload_rows"), stage=wh.materialize, **PAYLOAD_ORDER)
     return merged
 
 
 def publish_fx_staging(wh: Warehouse, lookup: DataFrame) -> DataFrame:
     """(Re)publish the FX staging view over the warehouse's raw exchange-rate table."""
     lk = wh.register_lookup("currency_lookup", lookup)
-    sql = staging.stg_exchange_rate_sql(wh.table_name("raw", "exchange_rate"), lk)
+    raw = f"(SELECT {', '.join(RAW_FX_COLUMNS)} FROM {wh.table_name('raw', 'exchange_rate')})"
+    sql = staging.stg_exchange_rate_sql(raw, lk)
     return wh.publish_view("stg_exchange_rate", sql)
 
 
@@ -234,8 +265,8 @@ def load_fx_payloads(wh: Warehouse, target: DataFrame, payloads: DataFrame, look
         "raw", "fx_payload_quarantine", parsed.where(F.col("reason").isNotNull()).select("payload_id", "reason")
     )
     batches = flatten.fx_rates_explode(payloads, lookup, keep=("payload_id", "fetched_at"))
-    merged = upsert_payloads(target.select(*RAW_FX_COLUMNS), batches, wh)
-    wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=merged)
+    create_fx_raw(wh, seed=target)
+    upsert_into_fx_raw(wh, batches, **PAYLOAD_ORDER)
     publish_fx_marts(wh, publish_fx_staging(wh, lookup))
     return wh.mart("fct_usd_avg")
 
@@ -278,8 +309,8 @@ def fx_month_backfill(spark: SparkSession, source_dir: str, warehouse: Warehouse
         "missing_months",
     )
     fill = supplied.join(listed.where("available").select("country_currency_code", "date"), ["country_currency_code", "date"], "left_semi")
-    merged = upsert_payloads(raw, fill, wh)
-    wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=merged)
+    create_fx_raw(wh, seed=raw)
+    upsert_into_fx_raw(wh, fill, **PAYLOAD_ORDER)
     return listed
 
 

@@ -3,7 +3,9 @@
 Raw tables are external Parquet tables whose location is one version
 folder.  An append adds files to the current version in place; a merge
 writes a new version folder and switches the table's location to it, so a
-reader never sees a half-written table and old versions stay readable.
+reader never sees a half-written table and old versions stay readable.  A
+partitioned raw table switches partition by partition: a merge rewrites only
+the partitions its batch touches.
 Staging relations are views; marts are overwritten on refresh.
 """
 
@@ -11,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fxmart.session import run_folder
@@ -25,6 +27,7 @@ class Warehouse:
         self.root = (root or run_folder(spark, "warehouse")).rstrip("/")
         self.name = name or f"fxmart_{uuid.uuid4().hex[:10]}"
         self._versions: dict[str, int] = {}
+        self._partitions: dict[str, tuple[str, Column]] = {}
         for layer in ("raw", "staging", "marts"):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db(layer)} LOCATION '{self.root}/{layer}'")
 
@@ -51,23 +54,70 @@ class Warehouse:
         return self.table("marts", table)
 
     # raw tables
-    def create_raw(self, table: str, schema: T.StructType, seed: DataFrame | None = None) -> DataFrame:
+    def create_raw(
+        self,
+        table: str,
+        schema: T.StructType,
+        seed: DataFrame | None = None,
+        partition: tuple[str, Column] | None = None,
+    ) -> DataFrame:
         """Create raw ``table`` as version 0, empty or holding ``seed``.
 
         ``seed`` is either the landed table copied once into the warehouse,
         or a merge result over it, written as the table's new version.
+        ``partition`` is (column name, expression) of a text partition column
+        derived from the row; a partitioned table can later replace single
+        partitions (see :meth:`replace_partitions`).
         """
         path = self.version_path(table, 0)
         cols = [f.name for f in schema.fields]
         data = seed.select(*cols) if seed is not None else self.spark.createDataFrame([], schema)
-        data.write.mode("overwrite").parquet(path)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        self.spark.sql(
-            f"CREATE TABLE {self.table_name('raw', table)} ({ddl}) USING parquet LOCATION '{path}'"
-        )
+        name = self.table_name("raw", table)
+        if partition is None:
+            data.write.mode("overwrite").parquet(path)
+            self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
+        else:
+            part, expr = partition
+            data.withColumn(part, expr).repartition(part).write.mode("overwrite").partitionBy(part).parquet(path)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({ddl}, `{part}` string) USING parquet PARTITIONED BY (`{part}`) LOCATION '{path}'"
+            )
+            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+            self._partitions[table] = partition
         self._versions[table] = 0
         return self.raw(table)
 
+    def partition_column(self, table: str) -> tuple[str, Column]:
+        return self._partitions[table]
+
+    def replace_partitions(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the next version of the partitions they hold, and switch to them.
+
+        Only the partitions present in ``rows`` are written; each one is
+        pointed at its new folder (or added).  Untouched partitions keep
+        their files, so a version costs the size of what changed.
+        """
+        part, expr = self._partitions[table]
+        version = self._versions.get(table, 0) + 1
+        path = self.version_path(table, version)
+        name = self.table_name("raw", table)
+        cols = [c for c in self.spark.table(name).columns if c != part]
+        data = rows.select(*cols).withColumn(part, expr)
+        data.repartition(part).write.mode("overwrite").partitionBy(part).parquet(path)
+        written = [r[0] for r in self.spark.read.schema(data.schema).parquet(path).select(part).distinct().collect()]
+        existing = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for value in written:
+            spec = f"PARTITION (`{part}` = '{value}')"
+            location = f"{path}/{part}={value}"
+            if value in existing:
+                self.spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{location}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {name} ADD {spec} LOCATION '{location}'")
+        self.spark.catalog.refreshTable(name)
+        self._versions[table] = version
+        return self.raw(table)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Append rows to the current version in place, matched by column name."""
         name = self.table_name("raw", table)

@@ -58,9 +58,35 @@ def test_monthly_load_rerun_changes_nothing(spark, tiny):
     t = TableFolder(spark, tiny)
     wh = Warehouse(spark)
     fx.fx_monthly_load(spark, tiny, warehouse=wh)
-    first = bag(spark_rows(wh.raw("exchange_rate")))
-    again = fx.upsert_payloads(wh.raw("exchange_rate").select(*RAW_FX_COLUMNS), fx._payload_batches(t), wh)
+    first = bag(spark_rows(fx.fx_raw(wh)))
+    again = fx.upsert_payloads(fx.fx_raw(wh), fx._payload_batches(t), wh)
     assert bag(spark_rows(again)) == first
+    fx.upsert_into_fx_raw(wh, fx._payload_batches(t), **fx.PAYLOAD_ORDER)
+    assert bag(spark_rows(fx.fx_raw(wh))) == first
+
+
+def test_partitioned_upsert_rewrites_only_touched_years(spark, tiny):
+    t = TableFolder(spark, tiny)
+    wh = Warehouse(spark)
+    fx.create_fx_raw(wh, seed=t.read("exchange_rate_raw"))
+    name = wh.table_name("raw", "exchange_rate")
+
+    def locations():
+        rows = spark.sql(f"SHOW PARTITIONS {name}").collect()
+        out = {}
+        for r in rows:
+            spec = r[0]
+            value = spec.split("=", 1)[1]
+            desc = spark.sql(f"DESCRIBE FORMATTED {name} PARTITION (date_year = '{value}')").collect()
+            out[value] = [d[1] for d in desc if d[0] == "Location"][0]
+        return out
+
+    before = locations()
+    batch = t.read("fx_batch_rows").where("date LIKE '2003-%'")
+    fx.upsert_into_fx_raw(wh, batch)
+    after = locations()
+    changed = {k for k in after if after[k] != before.get(k)}
+    assert changed == {"2003"}
 
 
 def test_keyed_indicator_load_is_idempotent_in_any_split(spark, tiny):
