@@ -152,8 +152,8 @@ def append_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | Non
     """Append every incoming batch row to the raw table, no deduplication."""
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=t.read("exchange_rate_raw"))
-    wh.append("exchange_rate", t.read("fx_batch_rows").select(*RAW_FX_COLUMNS))
+    wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=t.read("exchange_rate_raw", spread=False))
+    wh.append("exchange_rate", t.read("fx_batch_rows", spread=False).select(*RAW_FX_COLUMNS))
     return wh.raw("exchange_rate")
 
 
@@ -179,14 +179,23 @@ def fx_raw(wh: Warehouse) -> DataFrame:
     return wh.raw("exchange_rate").select(*RAW_FX_COLUMNS)
 
 
-def upsert_into_fx_raw(wh: Warehouse, batches: DataFrame, **merge_args) -> DataFrame:
+def upsert_into_fx_raw(wh: Warehouse, batches: DataFrame, initial: DataFrame | None = None, **merge_args) -> DataFrame:
     """Merge ordered batches into the year partitions of the raw table they touch.
 
     The batch rows are written once; their distinct years (bounded by the
     calendar) select the target partitions, so the scan is pruned to them,
-    and only those partitions get a new version.  Returns the rejected
-    batch ids.
+    and only those partitions get a new version.  When the warehouse has no
+    raw table yet, ``initial`` (the landed raw table) is the target and the
+    merge result becomes the table's first version in a single write.
+    Returns the rejected batch ids.
     """
+    if initial is not None:
+        staged = wh.materialize(batches, "batch_rows")
+        merged, rejected = merge.keyed_upsert(
+            initial.select(*RAW_FX_COLUMNS), staged, stage=wh.materialize, **merge_args
+        )
+        create_fx_raw(wh, seed=merged)
+        return rejected
     staged = wh.materialize(batches.withColumn(FX_PARTITION, fx_partition_value()), "batch_rows")
     years = [r[0] for r in staged.select(FX_PARTITION).distinct().collect()]
     if not years:
@@ -205,8 +214,7 @@ def keyed_upsert(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
     """
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    create_fx_raw(wh, seed=t.read("exchange_rate_raw"))
-    rejected = upsert_into_fx_raw(wh, t.read("fx_batch_rows"))
+    rejected = upsert_into_fx_raw(wh, t.read("fx_batch_rows"), initial=t.read("exchange_rate_raw", spread=False))
     wh.write_side_table(
         "raw", "fx_batch_quarantine", rejected.select("batch_id", F.lit("repeated_key").alias("reason"))
     )
@@ -255,18 +263,22 @@ def fx_monthly_load(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     """
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    return load_fx_payloads(wh, t.read("exchange_rate_raw"), t.read("fx_payloads"), t.lookup("currency_lookup"))
+    return load_fx_payloads(
+        wh, t.read("exchange_rate_raw", spread=False), t.read("fx_payloads"), t.lookup("currency_lookup")
+    )
 
 
 def load_fx_payloads(wh: Warehouse, target: DataFrame, payloads: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Quarantine unusable payloads, upsert the rest into ``target`` and rebuild the FX marts."""
+    """Quarantine unusable payloads, upsert the rest and rebuild the FX marts.
+
+    ``target`` is the landed raw table the warehouse's raw table starts from.
+    """
     parsed = flatten.with_fx_parse(payloads)
     wh.write_side_table(
         "raw", "fx_payload_quarantine", parsed.where(F.col("reason").isNotNull()).select("payload_id", "reason")
     )
     batches = flatten.fx_rates_explode(payloads, lookup, keep=("payload_id", "fetched_at"))
-    create_fx_raw(wh, seed=target)
-    upsert_into_fx_raw(wh, batches, **PAYLOAD_ORDER)
+    upsert_into_fx_raw(wh, batches, initial=target, **PAYLOAD_ORDER)
     publish_fx_marts(wh, publish_fx_staging(wh, lookup))
     return wh.mart("fct_usd_avg")
 
@@ -289,7 +301,7 @@ def fx_month_backfill(spark: SparkSession, source_dir: str, warehouse: Warehouse
     """
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    raw = t.read("exchange_rate_raw").select(*RAW_FX_COLUMNS)
+    raw = t.read("exchange_rate_raw", spread=False).select(*RAW_FX_COLUMNS)
     lookup = t.lookup("currency_lookup")
     present = series.month_start_rows(raw)
     lo = present.agg(F.min("month")).scalar()
@@ -309,8 +321,7 @@ def fx_month_backfill(spark: SparkSession, source_dir: str, warehouse: Warehouse
         "missing_months",
     )
     fill = supplied.join(listed.where("available").select("country_currency_code", "date"), ["country_currency_code", "date"], "left_semi")
-    create_fx_raw(wh, seed=raw)
-    upsert_into_fx_raw(wh, fill, **PAYLOAD_ORDER)
+    upsert_into_fx_raw(wh, fill, initial=raw, **PAYLOAD_ORDER)
     return listed
 
 

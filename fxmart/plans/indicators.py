@@ -214,7 +214,7 @@ def indicator_yearly_load(
     """
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw"))
+    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw", spread=False))
     rows = flatten.indicator_raw_rows(t.read("indicator_payloads"), date_retrieved or run_timestamp())
     if not rows.isEmpty():
         wh.append("world_bank_raw", rows)
@@ -307,8 +307,8 @@ def staging_views(spark: SparkSession, source_dir: str, warehouse: Warehouse | N
 
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=t.read("exchange_rate_raw"))
-    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw"))
+    wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=t.read("exchange_rate_raw", spread=False))
+    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw", spread=False))
     fx_view = publish_fx_staging(wh, t.lookup("currency_lookup"))
     wb_view = publish_indicator_staging(wh, t.lookup("name_rules"))
 
@@ -398,7 +398,7 @@ def indicator_page_completion_load(
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
     landed = complete_indicator_pages(spark, t.read("indicator_payloads"), fetch_pages, wh)
-    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw"))
+    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw", spread=False))
     rows = flatten.indicator_raw_rows(landed, date_retrieved or run_timestamp())
     if not rows.isEmpty():
         wh.append("world_bank_raw", rows)

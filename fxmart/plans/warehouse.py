@@ -12,8 +12,10 @@ Staging relations are views; marts are overwritten on refresh.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxmart.session import run_folder
@@ -79,7 +81,7 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
         else:
             part, expr = partition
-            data.withColumn(part, expr).repartition(part).write.mode("overwrite").partitionBy(part).parquet(path)
+            data.withColumn(part, expr).write.mode("overwrite").partitionBy(part).parquet(path)
             self.spark.sql(
                 f"CREATE TABLE {name} ({ddl}, `{part}` string) USING parquet PARTITIONED BY (`{part}`) LOCATION '{path}'"
             )
@@ -96,7 +98,9 @@ class Warehouse:
 
         Only the partitions present in ``rows`` are written; each one is
         pointed at its new folder (or added).  Untouched partitions keep
-        their files, so a version costs the size of what changed.
+        their files, so a version costs the size of what changed.  Rows are
+        written by the tasks that hold them (no shuffle by partition value),
+        so a large partition is never funnelled through one task.
         """
         part, expr = self._partitions[table]
         version = self._versions.get(table, 0) + 1
@@ -104,8 +108,8 @@ class Warehouse:
         name = self.table_name("raw", table)
         cols = [c for c in self.spark.table(name).columns if c != part]
         data = rows.select(*cols).withColumn(part, expr)
-        data.repartition(part).write.mode("overwrite").partitionBy(part).parquet(path)
-        written = [r[0] for r in self.spark.read.schema(data.schema).parquet(path).select(part).distinct().collect()]
+        data.write.mode("overwrite").partitionBy(part).parquet(path)
+        written = self.written_partitions(path, part)
         existing = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
         for value in written:
             spec = f"PARTITION (`{part}` = '{value}')"
@@ -136,6 +140,17 @@ class Warehouse:
         self._versions[table] = version
         return self.raw(table)
 
+    def written_partitions(self, path: str, part: str) -> list[str]:
+        """Values of ``part`` that have a folder under ``path``, from the file listing alone."""
+        files = (
+            self.spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.parquet")
+            .option("recursiveFileLookup", "true")
+            .load(path)
+            .select(F.regexp_extract("path", f"/{part}=([^/]+)/[^/]+$", 1).alias("v"))
+        )
+        return [unquote(r["v"]) for r in files.where(F.col("v") != "").distinct().collect()]
+
     # marts and side tables
     def overwrite_mart(self, table: str, rows: DataFrame) -> DataFrame:
         """Fully rebuild a mart table."""

@@ -33,6 +33,8 @@ class TableFolder:
         leaves most cores idle during parsing.  Such a scan is redistributed
         round-robin to the session's parallelism.  A large table already
         scans as many splits and is left alone, so no shuffle is added.
+        Jobs that only copy or merge rows (no parsing) read without it,
+        since more tasks would only mean more, smaller output files.
         """
         df = self.spark.read.parquet(self.path(name))
         if spread:
