@@ -215,13 +215,22 @@ def indicator_yearly_load(
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
     wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw", spread=False))
-    rows = flatten.indicator_raw_rows(t.read("indicator_payloads"), date_retrieved or run_timestamp())
-    if not rows.isEmpty():
-        wh.append("world_bank_raw", rows)
+    append_observations(wh, t.read("indicator_payloads"), date_retrieved or run_timestamp())
     publish_indicator_marts(wh, publish_indicator_staging(wh, t.lookup("name_rules")))
     return wh.mart("fct_worldbank")
 
 
+def append_observations(wh: Warehouse, pages: DataFrame, date_retrieved: str) -> None:
+    """Append the non-null observations of the contributing pages; write nothing if none.
+
+    The flattened rows are written once to the run folder, so the pages are
+    parsed a single time for both the emptiness check and the append.
+    """
+    rows = wh.materialize(flatten.indicator_raw_rows(pages, date_retrieved), "observations")
+    if not rows.isEmpty():
+        wh.append("world_bank_raw", rows)
+
+
 def indicator_marts_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Rebuild only the indicator marts from the current raw table; returns the dimension."""
     t = TableFolder(spark, source_dir)
@@ -375,8 +384,6 @@ def complete_indicator_pages(
             "payload_id", F.coalesce(top, F.lit(0)) + 1 + F.monotonically_increasing_id()
         )
         fetched = wh.materialize(fetched.select(*cols), "fetched_pages")
-        if flatten.indicator_envelope_filter(fetched).isEmpty():
-            break
         landed = wh.write_side_table("raw", "indicator_pages", fetched, mode="append")
     return landed
 
@@ -399,9 +406,7 @@ def indicator_page_completion_load(
     wh = warehouse or Warehouse(spark)
     landed = complete_indicator_pages(spark, t.read("indicator_payloads"), fetch_pages, wh)
     wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw", spread=False))
-    rows = flatten.indicator_raw_rows(landed, date_retrieved or run_timestamp())
-    if not rows.isEmpty():
-        wh.append("world_bank_raw", rows)
+    append_observations(wh, landed, date_retrieved or run_timestamp())
     publish_indicator_marts(wh, publish_indicator_staging(wh, t.lookup("name_rules")))
     return page_completion_report(landed)
 

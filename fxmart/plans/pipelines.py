@@ -95,9 +95,7 @@ def indicator_pipeline(
         .withColumn("body", F.coalesce("body", F.lit("")))
         .select(*INDICATOR_PAYLOAD_COLUMNS, "error"),
     )
-    wh.create_raw("world_bank_raw", indicators.RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw"))
-    rows = indicators.flatten.indicator_raw_rows(landed, date_retrieved or run_timestamp())
-    if not rows.isEmpty():
-        wh.append("world_bank_raw", rows)
+    wh.create_raw("world_bank_raw", indicators.RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw", spread=False))
+    indicators.append_observations(wh, landed, date_retrieved or run_timestamp())
     indicators.publish_indicator_marts(wh, indicators.publish_indicator_staging(wh, t.lookup("name_rules")))
     return wh.mart("fct_worldbank")
