@@ -223,3 +223,20 @@ def fx_rate_volatility(changes: DataFrame) -> DataFrame:
         "country_currency_code", "year", "n_changes",
         F.when(F.col("n_changes") >= 2, F.col("_sd")).alias("volatility_pct"),
     )
+
+
+def indicator_country_coverage(current: DataFrame) -> DataFrame:
+    """Countries reporting a current value, per indicator and year."""
+    return current.groupBy("indicator_code", "year").agg(F.count(F.lit(1)).alias("countries"))
+
+
+def fx_indicator_lagged_correlation(rates: DataFrame, current: DataFrame, lag_years: int = 1) -> DataFrame:
+    """Correlation of each yearly rate with the indicator value ``lag_years`` earlier.
+
+    Pairs (country, year) of the rate with (country, year - lag) of the
+    indicator; otherwise as :func:`fx_indicator_correlation`.
+    """
+    shifted = current.select(
+        "country_code", "indicator_code", (F.col("year") + F.lit(lag_years)).alias("year"), "value"
+    )
+    return fx_indicator_correlation(rates, shifted)

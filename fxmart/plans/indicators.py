@@ -426,3 +426,14 @@ def page_completion_report(landed: DataFrame) -> DataFrame:
     return announced.join(missing, req, "left").select(
         *req, "pages", "pages_landed", F.coalesce("pages_missing", F.lit(0)).alias("pages_missing")
     )
+
+
+def indicator_country_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Countries with a current value per indicator and year."""
+    return series.indicator_country_coverage(_current(TableFolder(spark, source_dir)))
+
+
+def fx_indicator_lagged_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of the yearly rate with each indicator one year earlier, per country."""
+    t = TableFolder(spark, source_dir)
+    return series.fx_indicator_lagged_correlation(_rates(t), _current(t))

@@ -72,6 +72,8 @@ JOBS = {
     "fx_payload_scan": fx.fx_payload_scan,
     "fx_rate_volatility": fx.fx_rate_volatility,
     "fx_fetch_lag": fx.fx_fetch_lag,
+    "indicator_country_coverage": indicators.indicator_country_coverage,
+    "fx_indicator_lagged_correlation": indicators.fx_indicator_lagged_correlation,
 }
 SQL = oracle_queries()
 CASES = sorted(n for n in JOBS if n in SQL)
