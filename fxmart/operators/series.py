@@ -154,14 +154,17 @@ def fx_rate_changes(stg_fx: DataFrame) -> DataFrame:
 
 
 def fx_annual_change(rates: DataFrame) -> DataFrame:
-    """Year-over-year change of each country's yearly average rate, on decimals."""
+    """Year-over-year change of each country's yearly average rate.
+
+    The difference of the two rounded decimal averages is exact; only the
+    final division is in floating point.
+    """
     prev = _previous("avg_usd_exchange_rate", ["country_code"], "year")
     out = rates.select("country_code", "year", "avg_usd_exchange_rate").withColumn("prev_avg", prev)
     change = F.when(
         F.col("prev_avg").isNotNull() & (F.col("prev_avg") != 0),
-        F.try_divide(
-            (F.col("avg_usd_exchange_rate") - F.col("prev_avg")) * F.lit(100), F.col("prev_avg")
-        ).cast("double"),
+        ((F.col("avg_usd_exchange_rate") - F.col("prev_avg")) * F.lit(100)).cast("double")
+        / F.col("prev_avg").cast("double"),
     )
     return out.select(
         "country_code", "year", "avg_usd_exchange_rate",

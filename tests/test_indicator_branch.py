@@ -37,6 +37,7 @@ def test_loaded_twice_gives_repeated_facts_and_one_dimension_row(spark):
 
 
 def test_unusable_envelopes_give_no_rows_and_no_error(spark):
+    # Made-up error, empty, HTML and truncated bodies.
     bodies = ['[{"message":"bad"}]', '[{"page":0},null]', '[{"page":1},[]]', "<html>502</html>", '[{"page":1},[{"x"']
     p = pages(spark, bodies)
     assert flatten.indicator_envelope_filter(p).count() == 0
