@@ -3,7 +3,7 @@ WITH good AS (
     SELECT payload_id, run_date, fetched_at, body,
            strftime(date_trunc('month', try_cast(run_date AS DATE)), '%Y-%m-%d') AS date
     FROM fx_payloads
-    WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.rates') = 'OBJECT'
+    WHERE http_status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.rates') = 'OBJECT' END, false)
 ), latest AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC, payload_id DESC) AS rn

@@ -1,7 +1,8 @@
 -- Flattened observations with a value.
 WITH pages AS (
     SELECT *, json_valid(body) AS ok,
-           coalesce(json_valid(body) AND json_type(body, '$[1]') = 'ARRAY' AND json_array_length(body, '$[1]') > 0, false) AS contributes
+           coalesce(CASE WHEN json_valid(body) THEN
+                        CASE WHEN json_type(body, '$[1]') = 'ARRAY' THEN json_array_length(body, '$[1]') > 0 END END, false) AS contributes
     FROM indicator_payloads
 ), reasons AS (
     SELECT *, CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'status'
@@ -11,8 +12,7 @@ WITH pages AS (
 ), obs AS (
     SELECT p.payload_id, p.country_request, p.fetched_at, CAST(i AS INTEGER) AS obs_index,
            json_extract(p.body, '$[1][' || i || ']') AS o
-    FROM pages p, range(CAST(json_array_length(p.body, '$[1]') AS BIGINT)) t(i)
-    WHERE p.contributes
+    FROM pages p, range(CAST(CASE WHEN p.contributes THEN json_array_length(p.body, '$[1]') ELSE 0 END AS BIGINT)) t(i)
 ), flat AS (
     SELECT payload_id, country_request, fetched_at, obs_index,
            nullif(json_extract_string(o, '$.countryiso3code'), '') AS country_code,

@@ -1,8 +1,8 @@
 -- Per run month: payloads, usable payloads, first usable fetch and days from month start.
 WITH p AS (
     SELECT payload_id, fetched_at, strftime(date_trunc('month', try_cast(run_date AS DATE)), '%Y-%m-%d') AS date,
-           NOT (http_status IS NULL OR http_status <> 200) AND json_valid(body) AND json_type(body) = 'OBJECT'
-               AND coalesce(json_type(body, '$.rates') = 'OBJECT', false) AS usable
+           coalesce(http_status = 200, false)
+               AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.rates') = 'OBJECT' END, false) AS usable
     FROM fx_payloads
 ), agg AS (
     SELECT date, COUNT(*) AS payloads, COUNT(*) FILTER (WHERE usable) AS usable,

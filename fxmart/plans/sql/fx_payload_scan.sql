@@ -1,7 +1,7 @@
 -- Usable rates documents: integer timestamp and a map of decimal rates.
 WITH good AS (
     SELECT payload_id, run_date, fetched_at, body FROM fx_payloads
-    WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.rates') = 'OBJECT'
+    WHERE http_status = 200 AND coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.rates') = 'OBJECT' END, false)
 ), entries AS (
     SELECT payload_id, unnest(json_keys(body, '$.rates')) AS k, body FROM good
 ), maps AS (

@@ -4,7 +4,8 @@ WITH grid AS (
     FROM currency_lookup l CROSS JOIN (SELECT indicator_code FROM indicator_catalog WHERE active) c
 ), counts AS (
     SELECT country_request, indicator_request, COUNT(*) AS landed,
-           COUNT(*) FILTER (WHERE json_valid(body) AND json_type(body, '$[1]') = 'ARRAY' AND json_array_length(body, '$[1]') > 0) AS usable
+           COUNT(*) FILTER (WHERE coalesce(CASE WHEN json_valid(body) THEN
+               CASE WHEN json_type(body, '$[1]') = 'ARRAY' THEN json_array_length(body, '$[1]') > 0 END END, false)) AS usable
     FROM indicator_payloads GROUP BY 1, 2
 )
 SELECT g.country_code, g.indicator_code, coalesce(c.landed, 0) AS pages_landed, coalesce(c.usable, 0) AS pages_usable,

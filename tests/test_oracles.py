@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from fxmart.plans import fx, indicators, quality, transfer
@@ -84,11 +86,12 @@ def test_every_sql_file_has_a_job():
     assert not missing
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+FOLDERS = os.environ.get("ORACLE_FOLDERS", "sf0.01,odd").split(",")
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
 @pytest.mark.parametrize("name", CASES)
 def test_query_matches_sql(spark, name, folder_name):
-    import os
-
     from tests.conftest import data_root
 
     folder = os.path.join(data_root(), folder_name)
