@@ -36,13 +36,13 @@ def check_date_format(spark: SparkSession, source_dir: str) -> DataFrame:
 def staging_check_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every declared rule's failures and status over the staged rows (one scan)."""
     t = TableFolder(spark, source_dir)
-    rules = quality.rules_from_table(t.read("check_rules"))
+    rules = quality.rules_from_table(t.lookup("check_rules"))
     return quality.staging_check_run(_stg(t), rules)
 
 
 def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every declared rule's failures and status for each incoming batch."""
     t = TableFolder(spark, source_dir)
-    rules = quality.rules_from_table(t.read("check_rules"))
+    rules = quality.rules_from_table(t.lookup("check_rules"))
     stg = staging.stg_exchange_rate(t.read("fx_batch_rows"), t.lookup("currency_lookup"), keep=("batch_id",))
     return quality.check_suite(stg, rules)

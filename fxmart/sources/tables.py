@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from fxmart.schemas import RAW_FX_COLUMNS, RAW_FX_SCHEMA
+from fxmart.schemas import RAW_FX_SCHEMA
 
 
 class TableFolder:
@@ -55,17 +56,16 @@ def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataF
     return df
 
 
-def raw_table_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read the raw exchange-rate table under its declared all-text schema.
+def raw_table_scan(spark: SparkSession, path: str, schema: T.StructType = RAW_FX_SCHEMA) -> DataFrame:
+    """Read a raw table under its declared schema (the exchange-rate table by default).
 
     Values are returned as stored.  A table that has not been written yet
     reads as zero rows with the declared columns.
     """
     try:
-        df = spark.read.schema(RAW_FX_SCHEMA).parquet(path)
-        df.schema  # resolves the file listing
+        df = spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], RAW_FX_SCHEMA)
-    return df.select(*RAW_FX_COLUMNS)
+        return spark.createDataFrame([], schema)
+    return df.select(*schema.names)

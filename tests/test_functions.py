@@ -119,3 +119,13 @@ def test_canonical_names_longest_prefix_both_ways(spark):
     assert {r["country_name"]: r["c"] for r in inline.collect()} == expected
     joined = staging.canonical_name_map(df, rules).collect()
     assert {r["country_name"]: r["canonical"] for r in joined} == {k: v for k, v in expected.items() if k is not None}
+
+
+def test_raw_table_scan_of_missing_table_is_empty(spark, tmp_path):
+    from fxmart.schemas import RAW_FX_COLUMNS, RAW_INDICATOR_SCHEMA
+    from fxmart.sources.tables import raw_table_scan
+
+    fx = raw_table_scan(spark, str(tmp_path / "never_written"))
+    assert fx.columns == RAW_FX_COLUMNS and fx.count() == 0
+    wb = raw_table_scan(spark, str(tmp_path / "never_written"), RAW_INDICATOR_SCHEMA)
+    assert wb.schema == RAW_INDICATOR_SCHEMA and wb.count() == 0
