@@ -114,3 +114,23 @@ def test_median_approx_rank_within_one_percent(spark, name):
         slack = max(1, math.ceil(0.01 * n))
         ranks = [i + 1 for i, v in enumerate(present) if v == got[key]]
         assert ranks and min(abs(r - middle) for r in ranks) <= slack, key
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_request_urls_match_plain_python(spark, name):
+    folder = os.path.join(data_root(), name)
+    base = "https://api.example.org"
+    codes = sorted(r[0] for r in duckdb.sql(f"SELECT country_currency_code FROM '{folder}/currency_lookup.parquet'").fetchall())
+    countries = {r[0] for r in duckdb.sql(f"SELECT country_code FROM '{folder}/currency_lookup.parquet'").fetchall()}
+    active = {r[0] for r in duckdb.sql(f"SELECT indicator_code FROM '{folder}/indicator_catalog.parquet' WHERE active").fetchall()}
+    months = set()
+    for (run_date,) in duckdb.sql(f"SELECT run_date FROM '{folder}/fx_payloads.parquet'").fetchall():
+        months.add(run_date[:7] + "-01")
+    expected = {("fx", m, f"{base}/historical/{m}.json?symbols={','.join(codes)}") for m in months}
+    expected |= {
+        ("indicator", f"{c}/{i}", f"{base}/countries/{c}/indicators/{i}?format=json&per_page=100")
+        for c in countries
+        for i in active
+    }
+    got = {tuple(r) for r in indicators.request_urls(spark, folder, base=base).collect()}
+    assert got == expected

@@ -53,6 +53,11 @@ def test_fx_stream_restart_equals_latest_fetch_per_key(spark):
         ["fetched_at", "payload_id"],
     ).select(*RAW_FX_COLUMNS)
     assert bag(spark_rows(got)) == bag(spark_rows(want))
+    quarantined = spark.read.parquet(os.path.join(work, "w", "quarantine"))
+    unusable = flatten.with_fx_parse(payloads).where(F.col("reason").isNotNull())
+    assert bag(spark_rows(quarantined.select("payload_id", "reason"))) == bag(
+        spark_rows(unusable.select("payload_id", "reason"))
+    )
 
 
 def test_indicator_stream_restart_appends_each_page_once(spark):
