@@ -94,7 +94,7 @@ def canonical_name_map(names: DataFrame, rules: DataFrame, col: str = "country_n
     )
 
 
-def _collect_rules(rules: DataFrame, limit: int) -> list[tuple[str, str]] | None:
+def collect_name_rules(rules: DataFrame, limit: int) -> list[tuple[str, str]] | None:
     """The name rules as (prefix, canonical) pairs, or None when there are too many."""
     rows = rules.select("prefix", "canonical_name").limit(limit + 1).collect()
     if len(rows) > limit:
@@ -108,7 +108,7 @@ def canonical_names(df: DataFrame, rules: DataFrame, col: str = "country_name",
     A small rule set is compiled into one CASE expression (no join); a large
     one goes through :func:`canonical_name_map`.  NULL stays NULL.
     """
-    inline = _collect_rules(rules, MAX_INLINE_NAME_RULES)
+    inline = collect_name_rules(rules, MAX_INLINE_NAME_RULES)
     if inline is not None:
         return df.withColumn(out, canonical_name_expr(F.col(col), inline))
     m = canonical_name_map(df, rules, col).select(
@@ -157,9 +157,31 @@ LEFT JOIN {lookup} l ON r.country_currency_code = l.country_currency_code
 """
 
 
-def stg_worldbank_sql(raw: str, rules: str) -> str:
-    """Spark SQL of :func:`stg_worldbank` over catalog relations ``raw`` and ``rules``."""
+def canonical_name_sql(col: str, rules: list[tuple[str, str]]) -> str:
+    """SQL CASE of :func:`canonical_name_expr`: longest matching prefix first."""
+    parts = [
+        f"WHEN startswith({col}, {sql_literal(prefix)}) THEN {sql_literal(canonical)}"
+        for prefix, canonical in sorted(rules, key=lambda r: -len(r[0]))
+    ]
+    return f"CASE {' '.join(parts)} ELSE {col} END" if parts else col
+
+
+def stg_worldbank_sql(raw: str, rules: str, inline_rules: list[tuple[str, str]] | None = None) -> str:
+    """Spark SQL of :func:`stg_worldbank` over catalog relations ``raw`` and ``rules``.
+
+    With ``inline_rules`` (a small rule set read when the view is published)
+    the names are mapped by one CASE expression and the view has no join;
+    otherwise the rules relation is joined on name prefixes.
+    """
     year = _sql_strip("w.year")
+    if inline_rules is not None:
+        return f"""
+SELECT w.country_code, {canonical_name_sql("w.country_name", inline_rules)} AS country_name,
+       w.indicator_code, w.indicator_name,
+       CASE WHEN {year} RLIKE {sql_literal(INTEGER_RE)} THEN try_cast({year} AS INT) END AS year,
+       CAST(w.value AS DOUBLE) AS indicator_value
+FROM {raw} w
+"""
     return f"""
 WITH names AS (SELECT DISTINCT country_name FROM {raw} WHERE country_name IS NOT NULL),
 m AS (

@@ -192,7 +192,8 @@ def indicator_missing_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_indicator_staging(wh: Warehouse, name_rules: DataFrame) -> DataFrame:
     """(Re)publish the indicator staging view over the warehouse's raw indicator table."""
     rules = wh.register_lookup("name_rules", name_rules)
-    sql = staging.stg_worldbank_sql(wh.table_name("raw", "world_bank_raw"), rules)
+    inline = staging.collect_name_rules(name_rules, staging.MAX_INLINE_NAME_RULES)
+    sql = staging.stg_worldbank_sql(wh.table_name("raw", "world_bank_raw"), rules, inline)
     return wh.publish_view("stg_worldbank", sql)
 
 

@@ -104,3 +104,17 @@ def test_keyed_indicator_load_is_idempotent_in_any_split(spark, tiny):
     key = bag(spark_rows(whole.select(*cols)))
     assert bag(spark_rows(second.select(*cols))) == key
     assert bag(spark_rows(again.select(*cols))) == key
+
+
+def test_join_form_of_the_indicator_view_equals_the_inline_form(spark, odd):
+    from fxmart.schemas import RAW_INDICATOR_SCHEMA
+
+    t = TableFolder(spark, odd)
+    wh = Warehouse(spark)
+    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw"))
+    rules = wh.register_lookup("name_rules", t.lookup("name_rules"))
+    raw = wh.table_name("raw", "world_bank_raw")
+    inline = staging.collect_name_rules(t.lookup("name_rules"), 1000)
+    joined = spark.sql(staging.stg_worldbank_sql(raw, rules))
+    cased = spark.sql(staging.stg_worldbank_sql(raw, rules, inline))
+    assert bag(spark_rows(joined)) == bag(spark_rows(cased))
