@@ -129,3 +129,10 @@ def test_raw_table_scan_of_missing_table_is_empty(spark, tmp_path):
     assert fx.columns == RAW_FX_COLUMNS and fx.count() == 0
     wb = raw_table_scan(spark, str(tmp_path / "never_written"), RAW_INDICATOR_SCHEMA)
     assert wb.schema == RAW_INDICATOR_SCHEMA and wb.count() == 0
+
+
+def test_command_line_runs_a_job(spark, tiny, capsys):
+    from fxmart.__main__ import main
+
+    assert main(["fx.dim_countries", tiny]) == 0
+    assert "fx.dim_countries:" in capsys.readouterr().out
