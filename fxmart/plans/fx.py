@@ -304,10 +304,10 @@ def fx_month_backfill(spark: SparkSession, source_dir: str, warehouse: Warehouse
     raw = t.read("exchange_rate_raw", spread=False).select(*RAW_FX_COLUMNS)
     lookup = t.lookup("currency_lookup")
     present = series.month_start_rows(raw)
-    lo = present.agg(F.min("month")).scalar()
-    hi = present.agg(F.max("month")).scalar()
+    span = present.agg(F.struct(F.min("month").alias("lo"), F.max("month").alias("hi"))).scalar()
     pairs = lookup.select(
-        "country_currency_code", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month")
+        "country_currency_code",
+        F.explode(F.sequence(span.getField("lo"), span.getField("hi"), F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
     missing = pairs.join(present, ["country_currency_code", "month"], "left_anti").select(
         "country_currency_code", F.date_format("month", "yyyy-MM-dd").alias("date")
