@@ -113,10 +113,11 @@ def near_duplicate_documents(documents: DataFrame, least: float = 0.8, length: i
     are similar to b.  Returns ``doc_id``, ``class_id`` (the smallest id of
     the group) and ``kept`` (whether they are equal).
 
-    In each bucket of a shared sketch all documents are compared with its
-    first one; this settles groups of copies of any size in linear work.
-    Documents that are not tied to the first one by then are compared with
-    all others in their buckets.
+    In each bucket of a shared sketch, the documents are compared with one of
+    them, the one whose sketches are the most common: an original rather than
+    a copy with changes of its own.  Documents without a link by then elect
+    the next one among themselves, until a round finds no new link.  So a group
+    of any size takes linear work, not all its pairs.
     """
     texts = documents.select("doc_id", "text")
 
@@ -138,25 +139,24 @@ def near_duplicate_documents(documents: DataFrame, least: float = 0.8, length: i
     content = ["whole", "n_words"]
     distinct = summary.where("n_words > 0").groupBy(*content).agg(F.min("doc_id").alias("id"), F.first("sketches").alias("sketches"))
     members = written(distinct.select("id", F.explode("sketches").alias("sketch")), "sketch-members")
-    buckets = members.groupBy("sketch").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("sketch", "first")
-    shared = written(members.join(buckets, "sketch"), "sketch-buckets")
-    pairs = shared.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = written(similar(pairs, texts, least, length), "near-links")
+    sizes = members.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
+    shared = members.join(sizes, "sketch")
+    common = shared.groupBy("id").agg(F.sum("n").alias("common"))
+    rest = written(shared.join(common, "id").select("sketch", "id", "common"), "sketch-buckets")
+    links, open_texts = None, texts
+    while True:
+        heads = rest.groupBy("sketch").agg(F.max(F.struct("common", "id"))["id"].alias("head"))
+        met = written(rest.join(heads, "sketch").where("id <> head"), "sketch-heads")
+        pairs = met.select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b")).distinct()
+        fresh = written(similar(pairs, open_texts, least, length), "near-links")
+        links = fresh if links is None else links.union(fresh)
+        if fresh.isEmpty():
+            break
+        tied = fresh.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        rest = written(met.join(tied, "id", "left_anti").select("sketch", "id", "common"), "sketch-buckets")
+        left = rest.select(F.col("id").alias("doc_id")).distinct()
+        open_texts = written(open_texts.join(left, "doc_id", "left_semi"), "open-texts")
     groups = connected_components(links)
-
-    def grouped(rows: DataFrame, key: str, name: str) -> DataFrame:
-        labels = groups.select(F.col("id").alias(key), F.col("component").alias(name))
-        return rows.join(labels, key, "left").withColumn(name, F.coalesce(name, key))
-
-    placed = written(grouped(grouped(shared, "id", "group"), "first", "first_group"), "sketch-groups")
-    open_rows = placed.where("group <> first_group").select("sketch", F.col("id").alias("u"), F.col("group").alias("u_group"))
-    rest = (
-        placed.join(open_rows, "sketch").where("u_group <> group and id <> first")
-        .select(F.least("u", "id").alias("a"), F.greatest("u", "id").alias("b")).distinct()
-    )
-    more = written(similar(rest, texts, least, length), "near-links")
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
     classes = distinct.select(*content, "id").join(groups, "id", "left").select(*content, F.coalesce("component", "id").alias("class_id"))
     with_words = summary.where("n_words > 0").join(classes, content).select("doc_id", "class_id")
     wordless = summary.where("n_words = 0").select("doc_id", F.col("doc_id").alias("class_id"))

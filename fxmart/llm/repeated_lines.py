@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxmart.llm.common import table, written
+from fxmart.llm.common import repeated, table, written
 
 #: Shorter lines match exactly only: one edit makes another word of them.
 LEAST_CHARS = 20
@@ -52,11 +52,6 @@ def variants(line: Column, frame: Column) -> Column:
     return let(middle, lambda m: F.transform(places, lambda i: F.xxhash64(frame["key"], i, F.left(m, i), F.substring(m, i + gone + 1, F.char_length(m)))))
 
 
-def repeated(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs more than once."""
-    return rows.join(rows.groupBy(key).count().where("count > 1").select(key), key)
-
-
 def repeated_line_places(texts: DataFrame) -> DataFrame:
     """``doc_id`` and ``lines``: positions of the lines that repeat an earlier line."""
     line = F.col("line")
