@@ -63,9 +63,10 @@ def variant_text(v: Column, path: str) -> Column:
 def number_text(x: Column) -> Column:
     """A JSON value as plain decimal text: no exponent, no trailing zeros.
 
-    Numbers and numeric strings keep their exact value (up to 18 decimals);
-    other values keep their JSON text, and JSON null stays NULL.
+    Numbers and numeric strings that 20 digits before and 18 after the point
+    cannot hold keep their JSON text, as do other values; JSON null stays NULL.
     """
     d = F.try_variant_get(x, "$", "decimal(38,18)").cast("string")
     plain = F.regexp_replace(F.regexp_replace(d, r"(\.\d*?)0+$", "$1"), r"\.$", "")
-    return F.coalesce(plain, F.try_variant_get(x, "$", "string"))
+    whole = d.cast("double") == F.try_variant_get(x, "$", "double")
+    return F.coalesce(F.when(whole, plain), F.try_variant_get(x, "$", "string"))

@@ -95,11 +95,8 @@ def rule_violation(rule: Rule, columns: Sequence[str]) -> Column:
     raise ValueError(f"rule {rule.rule_id}: unknown check {rule.check_name!r}")
 
 
-def rules_from_table(rules: DataFrame, max_rules: int = 10_000) -> list[Rule]:
-    """Read a check-rules table into plan-time rules (a bounded config read)."""
-    rows = rules.limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} check rules")
+def rules_from_table(rules: DataFrame) -> list[Rule]:
+    """Read the declared check rules, a configuration table, for planning."""
     return [
         Rule(
             rule_id=int(r["rule_id"]),
@@ -110,7 +107,7 @@ def rules_from_table(rules: DataFrame, max_rules: int = 10_000) -> list[Rule]:
             hi=r["hi"],
             fmt=r["fmt"],
         )
-        for r in rows
+        for r in rules.collect()
     ]
 
 

@@ -252,7 +252,7 @@ def currency_cross_rates(payloads: DataFrame) -> DataFrame:
         F.map_filter(
             F.transform_values(
                 F.try_variant_get(F.col("_v"), "$.rates", "map<string,variant>"),
-                lambda _k, x: F.try_variant_get(x, "$", "decimal(38,18)").cast("double"),
+                lambda _k, x: F.try_variant_get(x, "$", "double"),
             ),
             lambda _k, r: r > 0,
         ).alias("_q"),

@@ -121,9 +121,10 @@ def fx_indicator_correlation(rates: DataFrame, current: DataFrame) -> DataFrame:
         F.covar_pop("x", "y").alias("_cov"),
         F.stddev_pop("x").alias("_sx"),
         F.stddev_pop("y").alias("_sy"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("_varies"),
     )
     corr = F.when(
-        (F.col("n_years") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0),
+        F.col("_varies") & (F.col("_sx") > 0) & (F.col("_sy") > 0),
         F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_cov") / (F.col("_sx") * F.col("_sy")))),
     )
     return agg.select("country_code", "indicator_code", F.col("n_years").cast("bigint"), corr.alias("correlation"))

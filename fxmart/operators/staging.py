@@ -19,10 +19,6 @@ from fxmart.functions.parsing import (
 )
 from fxmart.schemas import STG_FX_COLUMNS, STG_INDICATOR_COLUMNS
 
-# Above this many name rules the rules are matched by a join instead of one
-# CASE expression compiled into the plan.
-MAX_INLINE_NAME_RULES = 1_000
-
 
 def currency_country_code(df: DataFrame, lookup: DataFrame, out: str = "country_code") -> DataFrame:
     """Attach the lookup's country code for the row's exact currency code.
@@ -66,21 +62,12 @@ def stg_exchange_rate(raw: DataFrame, lookup: DataFrame, keep: tuple[str, ...] =
     ).select(*keep, *STG_FX_COLUMNS)
 
 
-def canonical_name_expr(name: Column, rules: list[tuple[str, str]]) -> Column:
-    """CASE expression mapping a name to the canonical name of its longest prefix rule."""
-    out = None
-    for prefix, canonical in sorted(rules, key=lambda r: -len(r[0])):
-        cond = name.startswith(F.lit(prefix))
-        out = F.when(cond, F.lit(canonical)) if out is None else out.when(cond, F.lit(canonical))
-    return name if out is None else out.otherwise(name)
-
-
 def canonical_name_map(names: DataFrame, rules: DataFrame, col: str = "country_name") -> DataFrame:
     """Map each distinct name to its canonical name by joining on its prefixes.
 
     Every prefix of a name (including the empty one) is an equi-join key into
     the rules; the longest matching prefix wins.  Names with no match map to
-    themselves.  Used when the rule set is too large to inline.
+    themselves.
     """
     distinct = names.select(col).where(F.col(col).isNotNull()).distinct()
     prefixes = distinct.select(
@@ -94,23 +81,11 @@ def canonical_name_map(names: DataFrame, rules: DataFrame, col: str = "country_n
     )
 
 
-def collect_name_rules(rules: DataFrame, limit: int) -> list[tuple[str, str]] | None:
-    """The name rules as (prefix, canonical) pairs, or None when there are too many."""
-    rows = rules.select("prefix", "canonical_name").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [(r["prefix"], r["canonical_name"]) for r in rows]
-
-
 def canonical_names(df: DataFrame, rules: DataFrame, col: str = "country_name", out: str = "canonical") -> DataFrame:
     """Add ``out``: the canonical name of ``col`` under the prefix rules.
 
-    A small rule set is compiled into one CASE expression (no join); a large
-    one goes through :func:`canonical_name_map`.  NULL stays NULL.
+    NULL stays NULL.
     """
-    inline = collect_name_rules(rules, MAX_INLINE_NAME_RULES)
-    if inline is not None:
-        return df.withColumn(out, canonical_name_expr(F.col(col), inline))
     m = canonical_name_map(df, rules, col).select(
         F.col(col).alias("_cn_name"), F.col("canonical").alias(out)
     )
@@ -157,36 +132,21 @@ LEFT JOIN {lookup} l ON r.country_currency_code = l.country_currency_code
 """
 
 
-def canonical_name_sql(col: str, rules: list[tuple[str, str]]) -> str:
-    """SQL CASE of :func:`canonical_name_expr`: longest matching prefix first."""
-    parts = [
-        f"WHEN startswith({col}, {sql_literal(prefix)}) THEN {sql_literal(canonical)}"
-        for prefix, canonical in sorted(rules, key=lambda r: -len(r[0]))
-    ]
-    return f"CASE {' '.join(parts)} ELSE {col} END" if parts else col
-
-
-def stg_worldbank_sql(raw: str, rules: str, inline_rules: list[tuple[str, str]] | None = None) -> str:
+def stg_worldbank_sql(raw: str, rules: str) -> str:
     """Spark SQL of :func:`stg_worldbank` over catalog relations ``raw`` and ``rules``.
 
-    With ``inline_rules`` (a small rule set read when the view is published)
-    the names are mapped by one CASE expression and the view has no join;
-    otherwise the rules relation is joined on name prefixes.
+    The rules are joined on the prefixes of each distinct name when the view
+    is read, so later changes of the rules show too.
     """
     year = _sql_strip("w.year")
-    if inline_rules is not None:
-        return f"""
-SELECT w.country_code, {canonical_name_sql("w.country_name", inline_rules)} AS country_name,
-       w.indicator_code, w.indicator_name,
-       CASE WHEN {year} RLIKE {sql_literal(INTEGER_RE)} THEN try_cast({year} AS INT) END AS year,
-       CAST(w.value AS DOUBLE) AS indicator_value
-FROM {raw} w
-"""
     return f"""
-WITH names AS (SELECT DISTINCT country_name FROM {raw} WHERE country_name IS NOT NULL),
+WITH names AS (
+    SELECT country_name, explode(transform(sequence(0, length(country_name)), n -> left(country_name, n))) AS prefix
+    FROM (SELECT DISTINCT country_name FROM {raw} WHERE country_name IS NOT NULL)
+),
 m AS (
     SELECT n.country_name, max_by(r.canonical_name, length(r.prefix)) AS canonical
-    FROM names n JOIN {rules} r ON startswith(n.country_name, r.prefix)
+    FROM names n JOIN {rules} r ON n.prefix = r.prefix
     GROUP BY n.country_name
 )
 SELECT w.country_code, coalesce(m.canonical, w.country_name) AS country_name, w.indicator_code, w.indicator_name,

@@ -152,9 +152,9 @@ def append_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | Non
     """Append every incoming batch row to the raw table, no deduplication."""
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=t.read("exchange_rate_raw", spread=False))
-    wh.append("exchange_rate", t.read("fx_batch_rows", spread=False).select(*RAW_FX_COLUMNS))
-    return wh.raw("exchange_rate")
+    create_fx_raw(wh, seed=t.read("exchange_rate_raw"))
+    wh.append("exchange_rate", t.read("fx_batch_rows").withColumn(FX_PARTITION, fx_partition_value()))
+    return fx_raw(wh)
 
 
 # The raw FX table is partitioned by the year of its date text (``none`` when
@@ -174,6 +174,11 @@ def create_fx_raw(wh: Warehouse, seed: DataFrame | None = None) -> DataFrame:
     return wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=seed, partition=(FX_PARTITION, fx_partition_value()))
 
 
+def current_fx_raw(wh: Warehouse, t: TableFolder) -> DataFrame:
+    """The warehouse's raw exchange-rate table, or the landed one that it would start from."""
+    return fx_raw(wh) if wh.has_raw("exchange_rate") else t.read("exchange_rate_raw").select(*RAW_FX_COLUMNS)
+
+
 def fx_raw(wh: Warehouse) -> DataFrame:
     """The current raw exchange-rate table in its declared columns."""
     return wh.raw("exchange_rate").select(*RAW_FX_COLUMNS)
@@ -189,7 +194,7 @@ def upsert_into_fx_raw(wh: Warehouse, batches: DataFrame, initial: DataFrame | N
     merge result becomes the table's first version in a single write.
     Returns the rejected batch ids.
     """
-    if initial is not None:
+    if initial is not None and not wh.has_raw("exchange_rate"):
         staged = wh.materialize(batches, "batch_rows")
         merged, rejected = merge.keyed_upsert(
             initial.select(*RAW_FX_COLUMNS), staged, stage=wh.materialize, **merge_args
@@ -202,7 +207,7 @@ def upsert_into_fx_raw(wh: Warehouse, batches: DataFrame, initial: DataFrame | N
         return staged.select(merge_args.get("batch_col", "batch_id")).where(F.lit(False))
     target = wh.raw("exchange_rate").where(F.col(FX_PARTITION).isin(years)).select(*RAW_FX_COLUMNS)
     merged, rejected = merge.keyed_upsert(target, staged.drop(FX_PARTITION), stage=wh.materialize, **merge_args)
-    wh.replace_partitions("exchange_rate", merged)
+    wh.replace_partitions("exchange_rate", merged, (FX_PARTITION, fx_partition_value()))
     return rejected
 
 
@@ -214,7 +219,7 @@ def keyed_upsert(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
     """
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    rejected = upsert_into_fx_raw(wh, t.read("fx_batch_rows"), initial=t.read("exchange_rate_raw", spread=False))
+    rejected = upsert_into_fx_raw(wh, t.read("fx_batch_rows"), initial=t.read("exchange_rate_raw"))
     wh.write_side_table(
         "raw", "fx_batch_quarantine", rejected.select("batch_id", F.lit("repeated_key").alias("reason"))
     )
@@ -264,7 +269,7 @@ def fx_monthly_load(spark: SparkSession, source_dir: str, warehouse: Warehouse |
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
     return load_fx_payloads(
-        wh, t.read("exchange_rate_raw", spread=False), t.read("fx_payloads"), t.lookup("currency_lookup")
+        wh, t.read("exchange_rate_raw"), t.read("fx_payloads"), t.lookup("currency_lookup")
     )
 
 
@@ -287,7 +292,7 @@ def fx_marts_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse
     """Rebuild only the FX marts from the current raw table; returns the country dimension."""
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    publish_fx_marts(wh, staging.stg_exchange_rate(t.read("exchange_rate_raw"), t.lookup("currency_lookup")))
+    publish_fx_marts(wh, staging.stg_exchange_rate(current_fx_raw(wh, t), t.lookup("currency_lookup")))
     return wh.mart("dim_countries")
 
 
@@ -301,7 +306,7 @@ def fx_month_backfill(spark: SparkSession, source_dir: str, warehouse: Warehouse
     """
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    raw = t.read("exchange_rate_raw", spread=False).select(*RAW_FX_COLUMNS)
+    raw = current_fx_raw(wh, t)
     lookup = t.lookup("currency_lookup")
     present = series.month_start_rows(raw)
     span = present.agg(F.struct(F.min("month").alias("lo"), F.max("month").alias("hi"))).scalar()

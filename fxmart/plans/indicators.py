@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmart.functions.parsing import parse_int_text
+from fxmart.functions.payloads import indicator_payload_reason, parse_body
 from fxmart.operators import flatten, marts, merge, reports, series, staging
 from fxmart.plans.warehouse import Warehouse
 from fxmart.schemas import RAW_INDICATOR_COLUMNS, RAW_INDICATOR_SCHEMA
@@ -192,8 +193,7 @@ def indicator_missing_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_indicator_staging(wh: Warehouse, name_rules: DataFrame) -> DataFrame:
     """(Re)publish the indicator staging view over the warehouse's raw indicator table."""
     rules = wh.register_lookup("name_rules", name_rules)
-    inline = staging.collect_name_rules(name_rules, staging.MAX_INLINE_NAME_RULES)
-    sql = staging.stg_worldbank_sql(wh.table_name("raw", "world_bank_raw"), rules, inline)
+    sql = staging.stg_worldbank_sql(wh.table_name("raw", "world_bank_raw"), rules)
     return wh.publish_view("stg_worldbank", sql)
 
 
@@ -215,7 +215,7 @@ def indicator_yearly_load(
     """
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw", spread=False))
+    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw"))
     append_observations(wh, t.read("indicator_payloads"), date_retrieved or run_timestamp())
     publish_indicator_marts(wh, publish_indicator_staging(wh, t.lookup("name_rules")))
     return wh.mart("fct_worldbank")
@@ -236,7 +236,8 @@ def indicator_marts_refresh(spark: SparkSession, source_dir: str, warehouse: War
     """Rebuild only the indicator marts from the current raw table; returns the dimension."""
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    publish_indicator_marts(wh, staging.stg_worldbank(t.read("indicator_raw"), t.lookup("name_rules")))
+    raw = wh.raw("world_bank_raw") if wh.has_raw("world_bank_raw") else t.read("indicator_raw")
+    publish_indicator_marts(wh, staging.stg_worldbank(raw, t.lookup("name_rules")))
     return wh.mart("dim_indicators")
 
 
@@ -248,13 +249,12 @@ def keyed_observations(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     obs = flatten.drop_null_observations(
         flatten.indicator_rows_flatten(payloads, keep=("payload_id", "fetched_at"))
     )
-    bad = (
-        F.col("country_code").isNull() | (F.col("country_code") == "") | parse_int_text(F.col("year")).isNull()
+    reason = (
+        F.when(F.col("country_code").isNull() | (F.col("country_code") == ""), "no_country")
+        .when(F.col("indicator_code").isNull(), "no_indicator")
+        .when(parse_int_text(F.col("year")).isNull(), "bad_year")
     )
-    quarantined = obs.where(bad).withColumn(
-        "reason", F.when(F.col("country_code").isNull() | (F.col("country_code") == ""), "no_country").otherwise("bad_year")
-    )
-    return obs.where(~bad), quarantined
+    return obs.where(reason.isNull()), obs.where(reason.isNotNull()).withColumn("reason", reason)
 
 
 def merge_keyed_observations(existing: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -312,13 +312,12 @@ def staging_views(spark: SparkSession, source_dir: str, warehouse: Warehouse | N
     without a rebuild.  Returns, per view, its name, the raw table it reads
     and the rows it shows now.
     """
-    from fxmart.plans.fx import publish_fx_staging
-    from fxmart.schemas import RAW_FX_SCHEMA
+    from fxmart.plans.fx import create_fx_raw, publish_fx_staging
 
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
-    wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=t.read("exchange_rate_raw", spread=False))
-    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw", spread=False))
+    create_fx_raw(wh, seed=t.read("exchange_rate_raw"))
+    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw"))
     fx_view = publish_fx_staging(wh, t.lookup("currency_lookup"))
     wb_view = publish_indicator_staging(wh, t.lookup("name_rules"))
 
@@ -361,32 +360,47 @@ def http_page_fetch(fetch, base: str, pause_seconds: float = 1.0, tasks: int | N
     return run
 
 
-def complete_indicator_pages(
-    spark: SparkSession, payloads: DataFrame, fetch_pages: PageFetch, wh: Warehouse, max_rounds: int = 20
-) -> DataFrame:
-    """Fetch missing pages round after round until none is missing or a round does not help.
+def table_page_fetch(api_pages: DataFrame) -> PageFetch:
+    """A page fetcher that looks the missing pages up in a table of API answers."""
+    request = ["country_request", "indicator_request", "per_page", "page"]
+
+    def run(missing: DataFrame) -> DataFrame:
+        return api_pages.join(missing.select(*request).distinct(), request).select(
+            *request, "http_status", F.current_timestamp().alias("fetched_at"), "body"
+        )
+
+    return run
+
+
+def complete_indicator_pages(spark: SparkSession, payloads: DataFrame, fetch_pages: PageFetch, wh: Warehouse) -> DataFrame:
+    """Fetch missing pages round after round until none is missing or a round lands no usable page.
 
     Every round lists the missing pages of the landed set, fetches them, and
     appends what came back to the warehouse's landed-page table with fresh
-    payload ids; the next round starts from that table.  Returns the final
-    landed set.
+    payload ids; the next round starts from that table, as a new page may
+    tell that its series has grown.  Returns the final landed set.
     """
     cols = payloads.columns
     landed = wh.write_side_table("raw", "indicator_pages", payloads.select(*cols), mode="overwrite")
-    before = None
-    for _ in range(max_rounds):
+    while True:
         missing = wh.materialize(reports.indicator_missing_pages(landed), "missing_pages")
-        count = missing.count()
-        if count == 0 or (before is not None and count >= before):
-            break
-        before = count
+        if missing.isEmpty():
+            return landed
         top = landed.agg(F.max("payload_id")).scalar()
         fetched = fetch_pages(missing).withColumn(
             "payload_id", F.coalesce(top, F.lit(0)) + 1 + F.monotonically_increasing_id()
         )
         fetched = wh.materialize(fetched.select(*cols), "fetched_pages")
         landed = wh.write_side_table("raw", "indicator_pages", fetched, mode="append")
-    return landed
+        usable = indicator_payload_reason(F.col("http_status"), parse_body("body")).isNull()
+        if fetched.where(usable).isEmpty():
+            return landed
+
+
+def indicator_page_completion(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Complete every multi-page request from the landed API answers, then load the series."""
+    answers = TableFolder(spark, source_dir).read("indicator_api_pages")
+    return indicator_page_completion_load(spark, source_dir, table_page_fetch(answers), warehouse=warehouse)
 
 
 def indicator_page_completion_load(
@@ -406,7 +420,7 @@ def indicator_page_completion_load(
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
     landed = complete_indicator_pages(spark, t.read("indicator_payloads"), fetch_pages, wh)
-    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw", spread=False))
+    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw"))
     append_observations(wh, landed, date_retrieved or run_timestamp())
     publish_indicator_marts(wh, publish_indicator_staging(wh, t.lookup("name_rules")))
     return page_completion_report(landed)

@@ -22,14 +22,20 @@ from fxmart.session import run_folder
 
 
 class Warehouse:
-    """Catalog databases ``<name>_raw``, ``<name>_staging``, ``<name>_marts`` under ``root``."""
+    """Catalog databases ``<name>_raw``, ``<name>_staging``, ``<name>_marts`` under ``root``.
+
+    A name that the catalog knows opens that warehouse where it lies; another
+    one creates it.  Everything about its tables is kept in the catalog, so
+    any session that shares it can go on with the loads.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None):
         self.spark = spark
-        self.root = (root or run_folder(spark, "warehouse")).rstrip("/")
         self.name = name or f"fxmart_{uuid.uuid4().hex[:10]}"
-        self._versions: dict[str, int] = {}
-        self._partitions: dict[str, tuple[str, Column]] = {}
+        if spark.catalog.databaseExists(self.db("raw")):
+            self.root = spark.catalog.getDatabase(self.db("raw")).locationUri.rpartition("/")[0]
+            return
+        self.root = (root or run_folder(spark, "warehouse")).rstrip("/")
         for layer in ("raw", "staging", "marts"):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.db(layer)} LOCATION '{self.root}/{layer}'")
 
@@ -40,8 +46,9 @@ class Warehouse:
     def table_name(self, layer: str, table: str) -> str:
         return f"{self.db(layer)}.{table}"
 
-    def version_path(self, table: str, version: int) -> str:
-        return f"{self.root}/raw/{table}/v{version:05d}"
+    def new_version(self, table: str) -> str:
+        """A folder that no version of the table has used."""
+        return f"{self.root}/raw/{table}/v-{uuid.uuid4().hex[:16]}"
 
     def scratch_path(self, label: str) -> str:
         return f"{self.root}/scratch/{label}-{uuid.uuid4().hex[:8]}"
@@ -56,6 +63,9 @@ class Warehouse:
         return self.table("marts", table)
 
     # raw tables
+    def has_raw(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.table_name("raw", table))
+
     def create_raw(
         self,
         table: str,
@@ -63,7 +73,7 @@ class Warehouse:
         seed: DataFrame | None = None,
         partition: tuple[str, Column] | None = None,
     ) -> DataFrame:
-        """Create raw ``table`` as version 0, empty or holding ``seed``.
+        """Create raw ``table``, empty or holding ``seed``; one that exists stays as it is.
 
         ``seed`` is either the landed table copied once into the warehouse,
         or a merge result over it, written as the table's new version.
@@ -71,7 +81,9 @@ class Warehouse:
         derived from the row; a partitioned table can later replace single
         partitions (see :meth:`replace_partitions`).
         """
-        path = self.version_path(table, 0)
+        if self.has_raw(table):
+            return self.raw(table)
+        path = self.new_version(table)
         cols = [f.name for f in schema.fields]
         data = seed.select(*cols) if seed is not None else self.spark.createDataFrame([], schema)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -86,14 +98,9 @@ class Warehouse:
                 f"CREATE TABLE {name} ({ddl}, `{part}` string) USING parquet PARTITIONED BY (`{part}`) LOCATION '{path}'"
             )
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-            self._partitions[table] = partition
-        self._versions[table] = 0
         return self.raw(table)
 
-    def partition_column(self, table: str) -> tuple[str, Column]:
-        return self._partitions[table]
-
-    def replace_partitions(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace_partitions(self, table: str, rows: DataFrame, partition: tuple[str, Column]) -> DataFrame:
         """Write ``rows`` as the next version of the partitions they hold, and switch to them.
 
         Only the partitions present in ``rows`` are written; each one is
@@ -102,9 +109,8 @@ class Warehouse:
         written by the tasks that hold them (no shuffle by partition value),
         so a large partition is never funnelled through one task.
         """
-        part, expr = self._partitions[table]
-        version = self._versions.get(table, 0) + 1
-        path = self.version_path(table, version)
+        part, expr = partition
+        path = self.new_version(table)
         name = self.table_name("raw", table)
         cols = [c for c in self.spark.table(name).columns if c != part]
         data = rows.select(*cols).withColumn(part, expr)
@@ -119,7 +125,6 @@ class Warehouse:
             else:
                 self.spark.sql(f"ALTER TABLE {name} ADD {spec} LOCATION '{location}'")
         self.spark.catalog.refreshTable(name)
-        self._versions[table] = version
         return self.raw(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -130,14 +135,12 @@ class Warehouse:
 
     def write_version(self, table: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the next version of ``table`` and switch the table to it."""
-        version = self._versions.get(table, 0) + 1
-        path = self.version_path(table, version)
+        path = self.new_version(table)
         name = self.table_name("raw", table)
         cols = self.spark.table(name).columns
         rows.select(*cols).write.mode("overwrite").parquet(path)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(name)
-        self._versions[table] = version
         return self.raw(table)
 
     def written_partitions(self, path: str, part: str) -> list[str]:
@@ -176,20 +179,21 @@ class Warehouse:
 
     # lookups and staging views
     def register_lookup(self, table: str, rows: DataFrame) -> str:
-        """Expose a lookup table to SQL as ``<name>_raw_<table>``; returns that name."""
-        name = f"{self.db('raw')}_{table}"
-        rows.createOrReplaceTempView(name)
+        """Keep a lookup as a catalog table that views can read; returns its name."""
+        name = self.table_name("raw", f"lookup_{table}")
+        rows.write.mode("overwrite").format("parquet").saveAsTable(name)
         return name
 
     def view_name(self, view: str) -> str:
-        return f"{self.db('staging')}_{view}"
+        return self.table_name("staging", view)
 
     def publish_view(self, view: str, sql: str) -> DataFrame:
-        """Publish a staging relation as a SQL view ``<name>_staging_<view>``.
+        """Publish a staging relation as a view of the staging database.
 
-        The view keeps its SQL text, so every read re-resolves the raw
-        tables: later appends and new versions show without a rebuild.
+        The view keeps its SQL text, so every read, from any session, resolves
+        the raw tables anew: later appends and new versions show without a
+        rebuild.
         """
         name = self.view_name(view)
-        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
         return self.spark.table(name)

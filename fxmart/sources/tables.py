@@ -27,35 +27,16 @@ class TableFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def read(self, name: str, spread: bool = True) -> DataFrame:
-        """Read a table; with ``spread``, balance a scan of too few splits.
-
-        A table stored in a few large row groups scans as a few tasks, which
-        leaves most cores idle during parsing.  Such a scan is redistributed
-        round-robin to the session's parallelism.  A large table already
-        scans as many splits and is left alone, so no shuffle is added.
-        Jobs that only copy or merge rows (no parsing) read without it,
-        since more tasks would only mean more, smaller output files.
-        """
-        df = self.spark.read.parquet(self.path(name))
-        if spread:
-            df = spread_partitions(df)
-        return df
+    def read(self, name: str) -> DataFrame:
+        """Read a table stored as one file or as a folder of files."""
+        return self.spark.read.parquet(self.path(name))
 
     def lookup(self, name: str) -> DataFrame:
         if name not in self._lookups:
-            self._lookups[name] = self.read(name, spread=False)
+            self._lookups[name] = self.read(name)
         return self._lookups[name]
 
 
-def spread_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` to at least ``min_partitions`` when its scan has fewer."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target)
-    return df
-
-
 def raw_table_scan(spark: SparkSession, path: str, schema: T.StructType = RAW_FX_SCHEMA) -> DataFrame:
     """Read a raw table under its declared schema (the exchange-rate table by default).
 

@@ -1,10 +1,11 @@
-"""Transfer CSV files: header line, comma separated, optional double quotes.
-
-Writing uses Spark's CSV writer (gzip, one header per file, every field
-quoted, inner quotes doubled, NULL as an empty field).  Landed file contents
-held in a table column are tokenised in the JVM with two regular
-expressions: one splits a content into records at LF or CRLF outside
-quotes, the other splits a record into fields.
+"""Transfer CSV files: header line, comma separated, quotes only where needed.
+
+A field is quoted if it holds a comma, quote, line break or outer white
+space; inner quotes are doubled and NULL is an empty field.  Landed file
+contents held in a table column are tokenised in the JVM with two regular
+expressions: one splits a content into records at LF or CRLF outside quotes,
+the other splits a record into fields.  A line that cannot be read as fields
+becomes a record without fields, so no text is lost.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from fxmart.functions.parsing import NUMBER_RE, strip_outer
 
 # A quoted field: doubled quotes inside; commas and line breaks literal.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-# An unquoted field: no comma, quote or line break.
-_UNQUOTED = r'[^,"\r\n]*+'
+# An unquoted field: starts without a quote; no comma or line end (a lone CR is text).
+_UNQUOTED = r'(?!")(?:[^,\r\n]|\r(?!\n))*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
-# One record and its terminator (LF, CRLF or the end of the content).
-RECORD_RE = f"({_FIELD}(?:,{_FIELD})*+)(?:\\r?\\n|\\z)"
+_FIELDS = f"{_FIELD}(?:,{_FIELD})*+"
+# One record right after the one before, with its end (LF, CRLF or the end of the content), or else a whole line.
+RECORD_RE = rf"\G(?:({_FIELDS}(?=\r?\n|\z)|[^\n]*+)(?:\r?\n|\z))"
 # One field, matched after a leading comma (the record is prefixed by one).
 FIELD_RE = f",({_QUOTED}|{_UNQUOTED})"
 
@@ -34,21 +36,28 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "quoteAll": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "compression": "gzip",
-    "encoding": "UTF-8",
-}
+
+
+def csv_line(columns: list[str]) -> Column:
+    """The columns of a row as one CSV line."""
+    def field(name: str) -> Column:
+        text = F.col(name).cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.coalesce(F.when(text.rlike(r'[",\r\n]|\A\s|\s\z'), quoted).otherwise(text), F.lit(""))
+
+    return F.array_join(F.array(*map(field, columns)), ",")
 
 
 def csv_export(df: DataFrame, path: str, columns: list[str]) -> None:
-    """Write ``columns`` of ``df`` in that order as gzipped CSV files with a header."""
-    df.select(*columns).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Write ``columns`` of ``df`` in that order as gzipped CSV files, each with a header line."""
+    header = F.lit(",".join(columns))
+    if df.isEmpty():
+        lines = df.sparkSession.range(1).select(header.alias("value"))
+    else:
+        first_of_file = F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)) == 0
+        line = csv_line(columns)
+        lines = df.select(F.when(first_of_file, F.concat(header, F.lit("\n"), line)).otherwise(line).alias("value"))
+    lines.write.mode("overwrite").options(compression="gzip", maxRecordsPerFile=0).text(path)
 
 
 def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -59,7 +68,7 @@ def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def unquote_field(f: Column) -> Column:
     """Field text without enclosing quotes, doubled quotes made single; empty is NULL."""
     quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.regexp_replace(F.substring(f, 2, 1_000_000_000), r'"\z', "")
+    inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f)), r'"\z', "")
     value = F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(f)
     return F.nullif(value, F.lit(""))
 
@@ -76,7 +85,10 @@ def csv_records(files: DataFrame, content: str = "content") -> DataFrame:
     ).otherwise(recs)
     keep = [c for c in files.columns if c != content]
     exploded = files.select(*keep, F.posexplode(trimmed).alias("_pos", "_rec")).where(F.col("_pos") > 0)
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("_rec")), F.lit(FIELD_RE), 1)
+    well_formed = F.col("_rec").rlike(rf"\A{_FIELDS}\z")
+    raw_fields = F.when(
+        well_formed, F.regexp_extract_all(F.concat(F.lit(","), F.col("_rec")), F.lit(FIELD_RE), 1)
+    ).otherwise(F.array().cast("array<string>"))
     return exploded.select(
         *keep,
         F.col("_pos").cast("int").alias("record_no"),

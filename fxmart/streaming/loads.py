@@ -24,7 +24,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fxmart.operators import flatten, merge
 from fxmart.schemas import RAW_FX_COLUMNS, RAW_INDICATOR_COLUMNS
-from fxmart.sources.tables import spread_partitions
 
 FX_PAYLOAD_SCHEMA = T.StructType(
     [
@@ -61,14 +60,12 @@ _FX_KEYS = ["country_currency_code", "date"]
 _FX_VALUES = ["country_name", "usd_exchange_rate", "date_timestamp", "source", "fetched_at", "payload_id"]
 
 
-def landed_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
-    """Stream the Parquet files of one landed table in ``folder`` (``<table>*.parquet``)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(folder)
-    )
+def landed_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType, files_per_trigger: int | None) -> DataFrame:
+    """Stream a landed table of ``folder``: all files and folders named ``<table>*.parquet``."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 def _read_fx_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -89,7 +86,6 @@ def merge_fx_micro_batch(
     rewritten.  Every intermediate is written under ``work_path`` keyed by
     the epoch, so a replayed epoch overwrites its own files.
     """
-    batch = spread_partitions(batch)
     parsed = flatten.with_fx_parse(batch)
     parsed.where(F.col("reason").isNotNull()).select("payload_id", "reason").write.mode("overwrite").parquet(
         f"{work_path}/quarantine/epoch={epoch_id}"
@@ -129,7 +125,7 @@ def start_fx_stream_upsert(
     table_path: str,
     work_path: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the FX upsert stream over the landed ``fx_payloads`` files."""
@@ -161,7 +157,7 @@ def start_indicator_stream_append(
     landing: str,
     table_path: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the indicator append stream over the landed ``indicator_payloads`` files."""

@@ -70,3 +70,13 @@ def test_loop_stops_when_a_round_does_not_help(spark):
     done = indicators.complete_indicator_pages(spark, landed, fetch, Warehouse(spark))
     assert len(calls) == 1
     assert reports.indicator_missing_pages(done).count() == 1
+
+
+def test_series_that_grows_while_it_is_fetched(spark):
+    landed = landed_pages(spark, {1: page_body(1, 2, [2025, 2024])})
+    answers = spark.createDataFrame(
+        [("AAA", "X.Y", 2, p, 200, page_body(p, min(p + 1, 6), [2025 - 2 * p, 2024 - 2 * p])) for p in range(2, 7)],
+        "country_request string, indicator_request string, per_page int, page int, http_status int, body string",
+    )
+    done = indicators.complete_indicator_pages(spark, landed, indicators.table_page_fetch(answers), Warehouse(spark))
+    assert sorted(r["page"] for r in done.collect()) == [1, 2, 3, 4, 5, 6]

@@ -53,7 +53,7 @@ def test_upsert_never_hash_shuffles_the_target(spark, sf001):
     t = TableFolder(spark, sf001)
     wh = Warehouse(spark)
     merged, _ = merge.keyed_upsert(
-        t.read("exchange_rate_raw", spread=False).select(*RAW_FX_COLUMNS), t.read("fx_batch_rows"), stage=wh.materialize
+        t.read("exchange_rate_raw").select(*RAW_FX_COLUMNS), t.read("fx_batch_rows"), stage=wh.materialize
     )
     p = plan(merged)
     # The target's full rows reach the join without a hash exchange: the batch side is broadcast.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import os
 import tempfile
@@ -54,10 +55,31 @@ def test_export_then_read_keeps_values(spark):
         ("a, b", 'say "hi", ok', "line\nbreak", "  outer  ", None, "plain"),
         ("", "x", "1.5", "17", "2024-01-01", "s"),
     ]
-    df = spark.createDataFrame(rows, RAW_FX_SCHEMA)
+    df = spark.createDataFrame(rows, RAW_FX_SCHEMA).repartitionByRange(2, "source")
     path = os.path.join(tempfile.mkdtemp(prefix="fxmart-csv-"), "out")
     transfer_csv.csv_export(df, path, RAW_FX_COLUMNS)
-    assert any(name.endswith(".csv.gz") for name in os.listdir(path))
+    files = [os.path.join(path, name) for name in os.listdir(path) if name.endswith(".gz")]
+    texts = [gzip.open(name, "rt", encoding="utf-8", newline="").read() for name in files]
+    header = ",".join(RAW_FX_COLUMNS) + "\n"
+    assert all(text.startswith(header) for text in texts)
+    assert sorted(text.removeprefix(header) for text in texts if text != header) == [
+        '"a, b","say ""hi"", ok","line\nbreak","  outer  ",,plain\n', ",x,1.5,17,2024-01-01,s\n",
+    ]
     back = sorted((tuple(r) for r in transfer_csv.csv_read(spark, path, RAW_FX_SCHEMA).collect()), key=str)
     expected = sorted([tuple(None if v == "" else v for v in r) for r in rows], key=str)
     assert back == expected
+
+
+def test_export_of_an_empty_table_has_its_header(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="fxmart-csv-"), "out")
+    transfer_csv.csv_export(spark.createDataFrame([], RAW_FX_SCHEMA), path, RAW_FX_COLUMNS)
+    assert [r["value"] for r in spark.read.text(path).collect()] == [",".join(RAW_FX_COLUMNS)]
+    assert transfer_csv.csv_read(spark, path, RAW_FX_SCHEMA).count() == 0
+
+
+def test_unreadable_lines_become_records_without_fields(spark):
+    # Made-up lines: a quote and a lone CR inside a field are text; text after a closing quote is an error.
+    content = 'a,b\n5" pipe,2\n1\rx,2\n"q"z,2\nlast,1\n"open,3\n'
+    df = spark.createDataFrame([("f", content)], "file_name string, content string")
+    got = [list(r["fields"]) for r in transfer_csv.csv_records(df).orderBy("record_no").collect()]
+    assert got == [['5" pipe', "2"], ["1\rx", "2"], [], ["last", "1"], []]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fxmart.operators import staging
 from fxmart.plans import fx, indicators
 from fxmart.plans.warehouse import Warehouse
-from fxmart.schemas import RAW_FX_COLUMNS, RAW_FX_SCHEMA
+from fxmart.schemas import RAW_FX_SCHEMA, RAW_INDICATOR_SCHEMA
 from fxmart.sources.tables import TableFolder
 from tests.compare import bag, spark_rows
 from tests.conftest import data_root
@@ -24,8 +24,6 @@ def test_sql_views_equal_dataframe_staging(spark):
         view = fx.publish_fx_staging(wh, t.lookup("currency_lookup"))
         direct = staging.stg_exchange_rate(t.read("exchange_rate_raw"), t.lookup("currency_lookup"))
         assert bag(spark_rows(view)) == bag(spark_rows(direct))
-        from fxmart.schemas import RAW_INDICATOR_SCHEMA
-
         wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw"))
         wview = indicators.publish_indicator_staging(wh, t.lookup("name_rules"))
         wdirect = staging.stg_worldbank(t.read("indicator_raw"), t.lookup("name_rules"))
@@ -50,8 +48,35 @@ def test_append_twice_adds_batches_twice(spark, tiny):
     t = TableFolder(spark, tiny)
     wh = Warehouse(spark)
     once = fx.append_load(spark, tiny, warehouse=wh).count()
-    wh.append("exchange_rate", t.read("fx_batch_rows").select(*RAW_FX_COLUMNS))
-    assert wh.raw("exchange_rate").count() == once + t.read("fx_batch_rows").count()
+    before = set(wh.raw("exchange_rate").inputFiles())
+    again = fx.append_load(spark, tiny, warehouse=wh)
+    assert again.count() == once + t.read("fx_batch_rows").count()
+    assert before <= set(wh.raw("exchange_rate").inputFiles())
+
+
+def test_loads_go_on_in_a_reopened_warehouse(spark, tiny):
+    name = f"reopened_{os.getpid()}"
+    first = bag(spark_rows(fx.fx_monthly_load(spark, tiny, warehouse=Warehouse(spark, name=name))))
+    raw = bag(spark_rows(fx.fx_raw(Warehouse(spark, name=name))))
+    fact = indicators.indicator_yearly_load(spark, tiny, warehouse=Warehouse(spark, name=name)).count()
+    other = spark.newSession()
+    wh = Warehouse(other, name=name)
+    assert bag(spark_rows(fx.fx_monthly_load(other, tiny, warehouse=wh))) == first
+    assert bag(spark_rows(fx.fx_raw(wh))) == raw
+    again = indicators.indicator_yearly_load(other, tiny, warehouse=wh).count()
+    landed = TableFolder(spark, tiny).read("indicator_raw").count()
+    assert again - fact == fact - landed > 0
+    assert other.table(wh.view_name("stg_worldbank")).count() == again
+    keyed = bag(spark_rows(indicators.indicator_keyed_load(spark, tiny, warehouse=Warehouse(spark, name=name))))
+    assert bag(spark_rows(indicators.indicator_keyed_load(other, tiny, warehouse=wh))) == keyed
+
+
+def test_refresh_reads_the_warehouse_table(spark, tiny):
+    wh = Warehouse(spark)
+    fx.create_fx_raw(wh, seed=TableFolder(spark, tiny).read("exchange_rate_raw"))
+    row = spark.createDataFrame([("New Land", "NWL", "1.5", "0", "2024-01-01", "test")], RAW_FX_SCHEMA)
+    wh.append("exchange_rate", row.withColumn(fx.FX_PARTITION, fx.fx_partition_value()))
+    assert fx.fx_marts_refresh(spark, tiny, warehouse=wh).where("country_name = 'New Land'").count() == 1
 
 
 def test_monthly_load_rerun_changes_nothing(spark, tiny):
@@ -106,15 +131,21 @@ def test_keyed_indicator_load_is_idempotent_in_any_split(spark, tiny):
     assert bag(spark_rows(again.select(*cols))) == key
 
 
-def test_join_form_of_the_indicator_view_equals_the_inline_form(spark, odd):
-    from fxmart.schemas import RAW_INDICATOR_SCHEMA
-
+def test_view_follows_rules_that_come_later(spark, odd):
     t = TableFolder(spark, odd)
     wh = Warehouse(spark)
     wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw"))
-    rules = wh.register_lookup("name_rules", t.lookup("name_rules"))
-    raw = wh.table_name("raw", "world_bank_raw")
-    inline = staging.collect_name_rules(t.lookup("name_rules"), 1000)
-    joined = spark.sql(staging.stg_worldbank_sql(raw, rules))
-    cased = spark.sql(staging.stg_worldbank_sql(raw, rules, inline))
-    assert bag(spark_rows(joined)) == bag(spark_rows(cased))
+    view = indicators.publish_indicator_staging(wh, t.lookup("name_rules"))
+    rules = {r["prefix"]: r["canonical_name"] for r in t.lookup("name_rules").collect()}
+
+    def expected():
+        names = [r["country_name"] for r in t.read("indicator_raw").collect()]
+        fits = lambda n: max((p for p in rules if n.startswith(p)), key=len, default=None)
+        return bag([(n if n is None or fits(n) is None else rules[fits(n)],) for n in names])
+
+    assert bag(spark_rows(view.select("country_name"))) == expected()
+    name = t.read("indicator_raw").where("country_name is not null").first()["country_name"]
+    rules[name] = "Renamed"
+    wh.register_lookup("name_rules", spark.createDataFrame(list(rules.items()), "prefix string, canonical_name string"))
+    later = spark.newSession().table(wh.view_name("stg_worldbank"))
+    assert bag(spark_rows(later.select("country_name"))) == expected()
