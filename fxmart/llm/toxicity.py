@@ -79,9 +79,10 @@ def posterior_labels(votes: np.ndarray, given: np.ndarray, passes: int = 50) ->
 
 def fitted(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, passes: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by accelerated gradient descent."""
-    weights, ahead = np.zeros(x.shape[1] + 1), np.zeros(x.shape[1] + 1)
     ones = np.column_stack([x, np.ones(len(x), dtype=x.dtype)])
-    step = 4 / max(1.0, float(np.square(np.linalg.norm(ones, 2)) / len(ones)))
+    weights = ahead = np.zeros(ones.shape[1], dtype=x.dtype)
+    y = y.astype(x.dtype)
+    step = 4 / max(1.0, float(np.linalg.eigvalsh(ones.T @ ones / len(ones))[-1]))
     for k in range(passes):
         slope = ones.T @ (1 / (1 + np.exp(-np.clip(ones @ ahead, -30, 30))) - y) / len(y)
         slope[:-1] += penalty * ahead[:-1]
