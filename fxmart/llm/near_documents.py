@@ -87,7 +87,11 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def similar(pairs: DataFrame, texts: DataFrame, least: float, length: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of documents whose aligned similarity is ``least`` or more."""
+    """The pairs (``a``, ``b``) of documents whose aligned similarity is ``least`` or more.
+
+    Each end fetches its texts by itself, so that few pairs do not move the
+    whole corpus, and the texts of a pair meet under the pair as their key.
+    """
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -99,8 +103,8 @@ def similar(pairs: DataFrame, texts: DataFrame, least: float, length: int) -> Da
                 good = [aligned_similarity(x, y, least) >= least for x, y in zip(*sides, strict=True)]
                 yield part.loc[good, ["a", "b"]]
 
-    text = lambda end: texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}"))
-    return pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b").mapInPandas(verify, "a long, b long")
+    side = lambda end: pairs.join(texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")), end)
+    return side("a").join(side("b"), ["a", "b"]).select("a", "b", "text_a", "text_b").mapInPandas(verify, "a long, b long")
 
 
 def near_duplicate_documents(documents: DataFrame, least: float = 0.8, length: int = 5) -> DataFrame:
@@ -147,14 +151,14 @@ def near_duplicate_documents(documents: DataFrame, least: float = 0.8, length: i
     while True:
         heads = rest.groupBy("sketch").agg(F.max(F.struct("common", "id"))["id"].alias("head"))
         met = written(rest.join(heads, "sketch").where("id <> head"), "sketch-heads")
-        pairs = met.select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b")).distinct()
+        pairs = written(met.select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b")).distinct(), "near-pairs")
         fresh = written(similar(pairs, open_texts, least, length), "near-links")
         links = fresh if links is None else links.union(fresh)
         if fresh.isEmpty():
             break
         tied = fresh.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         rest = written(met.join(tied, "id", "left_anti").select("sketch", "id", "common"), "sketch-buckets")
-        left = rest.select(F.col("id").alias("doc_id")).distinct()
+        left = written(rest.select(F.col("id").alias("doc_id")).distinct(), "open-ids")
         open_texts = written(open_texts.join(left, "doc_id", "left_semi"), "open-texts")
     groups = connected_components(links)
     classes = distinct.select(*content, "id").join(groups, "id", "left").select(*content, F.coalesce("component", "id").alias("class_id"))
