@@ -92,6 +92,12 @@ def fitted(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, passes: int = 40
     return weights[:-1], float(weights[-1])
 
 
+def drawn(labelled: DataFrame, sample_rows: int) -> DataFrame:
+    """About ``sample_rows`` rows, or all if there are fewer, drawn by a hash of ``doc_id``."""
+    share = min(1.0, sample_rows / max(1, labelled.count()))
+    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(10**15)) < int(10**15 * share))
+
+
 def train_toxicity(labelled: DataFrame, terms: int = 1000, sample_rows: int = 10_000, lexicons: int = 20, least_surprise: float = 30) -> ToxicityModel:
     """Train on ``doc_id``, ``text`` and ``toxic`` (0 or 1).
 
@@ -105,9 +111,7 @@ def train_toxicity(labelled: DataFrame, terms: int = 1000, sample_rows: int = 10
             found = [sorted(text_terms(text)) for text in part["text"]]
             yield pd.DataFrame({"toxic": np.repeat(part["toxic"].to_numpy(), [len(f) for f in found]), "term": [t for f in found for t in f]})
 
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share))
-    rows = written(drawn.select("text", F.col("toxic").cast("int").alias("toxic")).repartition(64), "toxicity-sample")
+    rows = written(drawn(labelled, sample_rows).select("text", F.col("toxic").cast("int").alias("toxic")).repartition(64), "toxicity-sample")
     totals = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
@@ -150,10 +154,14 @@ def held_out(doc_id: F.Column) -> F.Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def model_of(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on the labelled documents that are not held out."""
+def model_of(documents: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> ToxicityModel:
+    """Train on about ``sample_rows`` labelled documents that are not held out.
+
+    The labels are drawn before they meet their texts, so only drawn texts move.
+    """
     known = labels.where("toxic is not null").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return train_toxicity(written(documents.select("doc_id", "text").join(known, "doc_id"), "labelled-texts"))
+    chosen = written(drawn(known, sample_rows), "chosen-labels")
+    return train_toxicity(written(documents.select("doc_id", "text").join(chosen, "doc_id"), "labelled-texts"), sample_rows=sample_rows)
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
