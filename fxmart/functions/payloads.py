@@ -1,7 +1,8 @@
 """Access to landed JSON documents through Spark's VARIANT type.
 
 A body is parsed once with ``try_parse_json``; invalid JSON (truncated
-documents, HTML error pages) becomes NULL instead of failing the job.
+documents, HTML error pages, text after the value) becomes NULL instead of
+failing the job.
 Paths are then read with ``try_variant_get``, which yields NULL for a path
 that is absent or of another shape.
 """
@@ -13,8 +14,16 @@ from pyspark.sql import functions as F
 
 
 def parse_body(c: Column | str = "body") -> Column:
-    """The body as VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(c) if isinstance(c, str) else c)
+    """The body as VARIANT, NULL when it is not valid JSON.
+
+    The parser ignores what follows the first value.  So the body is parsed as
+    the first element of an array whose second one is the body's hash; other
+    text around the value breaks the array or moves the hash.
+    """
+    body = F.col(c) if isinstance(c, str) else c
+    mark = F.xxhash64(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "long") == mark, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def fx_rates_variant(v: Column) -> Column:

@@ -53,14 +53,30 @@ def indicator_renames(raw: DataFrame) -> DataFrame:
 
 
 def fx_refetched_months(payloads: DataFrame) -> DataFrame:
-    """Payloads of run months fetched more than once, ranked by fetch time."""
-    p = payloads.select("payload_id", "fetched_at", month_start(F.col("run_date")).alias("date"))
-    rank = Window.partitionBy("date").orderBy("fetched_at", "payload_id")
-    whole = Window.partitionBy("date")
-    ranked = p.withColumn("fetch_no", F.row_number().over(rank).cast("int")).withColumn(
-        "fetches", F.count(F.lit(1)).over(whole).cast("int")
+    """Payloads of run months fetched more than once, ranked by fetch time.
+
+    Payloads are ranked within the hour of their fetch, and each hour starts
+    after the month's earlier ones, so no task sorts a whole month.
+    """
+    p = payloads.select(
+        "payload_id",
+        "fetched_at",
+        month_start(F.col("run_date")).alias("date"),
+        F.date_trunc("hour", "fetched_at").alias("hour"),
+    )
+    month = Window.partitionBy("_date")
+    hours = p.groupBy(F.col("date").alias("_date"), F.col("hour").alias("_hour")).agg(F.count(F.lit(1)).alias("n"))
+    placed = hours.select(
+        "_date",
+        "_hour",
+        (F.sum("n").over(month.orderBy("_hour")) - F.col("n")).alias("earlier"),
+        F.sum("n").over(month).alias("fetches"),
+    ).where(F.col("fetches") >= 2)
+    joined = p.join(placed, F.col("date").eqNullSafe(F.col("_date")) & F.col("hour").eqNullSafe(F.col("_hour")))
+    rank = F.row_number().over(Window.partitionBy("date", "hour").orderBy("fetched_at", "payload_id"))
+    return joined.select(
+        "payload_id", "date", (F.col("earlier") + rank).cast("int").alias("fetch_no"), F.col("fetches").cast("int")
     )
-    return ranked.where(F.col("fetches") >= 2).select("payload_id", "date", "fetch_no", "fetches")
 
 
 def fx_stale_names(raw: DataFrame, lookup: DataFrame) -> DataFrame:

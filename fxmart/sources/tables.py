@@ -17,12 +17,16 @@ class TableFolder:
     file statistics is under ``spark.sql.autoBroadcastJoinThreshold`` (and
     AQE re-checks with runtime sizes); above that it plans a shuffled join.
     So no lookup is broadcast without a size check, and no extra job runs.
+
+    Landed JSON may repeat a key, which is valid; the session is set to take
+    the last value instead of rejecting the document.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._lookups: dict[str, DataFrame] = {}
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
