@@ -107,6 +107,38 @@ def similar(pairs: DataFrame, texts: DataFrame, least: float, length: int) -> Da
     return side("a").join(side("b"), ["a", "b"]).select("a", "b", "text_a", "text_b").mapInPandas(verify, "a long, b long")
 
 
+def remaining_pairs(texts: DataFrame, least: float, length: int) -> DataFrame:
+    """All pairs (``a``, ``b``) from different groups that can have a similarity of ``least``.
+
+    ``texts`` has ``id``, ``group`` and ``text``.  With the shingles of each
+    text in one common order, the rarest first, a similar pair shares one
+    before either text has passed over more than it can lack.  So texts that
+    have only a frequent template in common do not meet, and no pair is lost.
+    """
+
+    def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in blocks(batches):
+            shingles, counts = labelled_shingles(*word_hashes(part["text"]), length)
+            yield pd.DataFrame({"id": np.repeat(part["id"].to_numpy(), counts), "size": np.repeat(counts, counts), "shingle": shingles.view(np.int64)})
+
+    listed = texts.select("id", "text").mapInPandas(list_shingles, "id long, size long, shingle long")
+    counts = listed.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = listed.join(counts, "shingle").groupBy("id").agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("found"))
+    # Shingles of one text only come first; they match nothing and are counted, not listed.
+    placed = F.transform("found", lambda s, i: F.struct(s["shingle"].alias("shingle"), (F.col("size") - F.size("found") + i).alias("at")))
+    leading = F.filter(placed, lambda s: s["at"] <= (1 - least) * F.col("size") + 1e-6)
+    keys = ranked.select("id", "size", F.explode(leading).alias("key")).select("id", "size", "key.*").join(texts.select("id", "group"), "id")
+    keys = written(keys, "leading-shingles")
+    shares = keys.groupBy("shingle", "group").count().groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
+    keys = written(keys.join(shares.where("groups > 1"), "shingle").withColumn("other", F.col("group") != F.col("main")).drop("main", "groups"), "leading-shingles")
+    # The shorter text of a pair lacks less; of two groups, one is not the main group of the shingle.
+    short = keys.where(F.col("at") <= (1 - least) / (1 + least) * F.col("size") + 1e-6)
+    renamed = lambda rows: rows.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("id", "size", "group", "at")))
+    met = short.where("other").join(renamed(keys), "shingle").union(short.where("not other").join(renamed(keys.where("other")), "shingle"))
+    enough = F.least(F.col("size") - F.col("at"), F.col("size_2") - F.col("at_2")) >= least / (1 + least) * (F.col("size") + F.col("size_2")) - 1e-6
+    return met.where("group <> group_2 and size <= size_2").where(enough).select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
+
+
 def near_duplicate_documents(documents: DataFrame, least: float = 0.8, length: int = 5) -> DataFrame:
     """Group documents whose word shingles agree, in order, to ``least`` or more.
 
@@ -121,7 +153,8 @@ def near_duplicate_documents(documents: DataFrame, least: float = 0.8, length: i
     them, the one whose sketches are the most common: an original rather than
     a copy with changes of its own.  Documents without a link by then elect
     the next one among themselves, until a round finds no new link.  So a group
-    of any size takes linear work, not all its pairs.
+    of any size takes linear work, not all its pairs.  Buckets that then still
+    hold documents of different groups are finished by ``remaining_pairs``.
     """
     texts = documents.select("doc_id", "text")
 
@@ -147,10 +180,11 @@ def near_duplicate_documents(documents: DataFrame, least: float = 0.8, length: i
     shared = members.join(sizes, "sketch")
     common = shared.groupBy("id").agg(F.sum("n").alias("common"))
     rest = written(shared.join(common, "id").select("sketch", "id", "common"), "sketch-buckets")
-    links, open_texts = None, texts
+    links, first_met, open_texts = None, None, texts
     while True:
         heads = rest.groupBy("sketch").agg(F.max(F.struct("common", "id"))["id"].alias("head"))
         met = written(rest.join(heads, "sketch").where("id <> head"), "sketch-heads")
+        first_met = met if first_met is None else first_met
         pairs = written(met.select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b")).distinct(), "near-pairs")
         fresh = written(similar(pairs, open_texts, least, length), "near-links")
         links = fresh if links is None else links.union(fresh)
@@ -161,6 +195,14 @@ def near_duplicate_documents(documents: DataFrame, least: float = 0.8, length: i
         left = written(rest.select(F.col("id").alias("doc_id")).distinct(), "open-ids")
         open_texts = written(open_texts.join(left, "doc_id", "left_semi"), "open-texts")
     groups = connected_components(links)
+    labelled = first_met.select("sketch", "id").join(groups, "id", "left").select("sketch", "id", F.coalesce("component", "id").alias("group"))
+    unfinished = labelled.groupBy("sketch").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("sketch")
+    mixed_ids = written(labelled.join(unfinished, "sketch").select("id", "group").distinct(), "unfinished-ids")
+    if not mixed_ids.isEmpty():
+        mixed_texts = written(texts.withColumnRenamed("doc_id", "id").join(mixed_ids, "id"), "unfinished-texts")
+        pairs = written(remaining_pairs(mixed_texts, least, length), "near-pairs")
+        fresh = written(similar(pairs, mixed_texts.select(F.col("id").alias("doc_id"), "text"), least, length), "near-links")
+        groups = connected_components(links.union(fresh))
     classes = distinct.select(*content, "id").join(groups, "id", "left").select(*content, F.coalesce("component", "id").alias("class_id"))
     with_words = summary.where("n_words > 0").join(classes, content).select("doc_id", "class_id")
     wordless = summary.where("n_words = 0").select("doc_id", F.col("doc_id").alias("class_id"))

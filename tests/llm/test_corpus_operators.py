@@ -146,6 +146,15 @@ def test_near_documents_group_copies_and_leave_others(spark):
     assert got == expected
 
 
+def test_near_documents_are_found_among_pages_of_one_template(spark):
+    draw = random.Random(1)
+    template = [f"w{draw.randrange(5000)}" for _ in range(400)][:320]
+    pages = [template + [f"p{i}x{j}" for j in range(80)] for i in range(400)]
+    copies = [[f"z{i}y{j}" if j in (50, 150, 330, 350, 370) else w for j, w in enumerate(page)] for i, page in enumerate(pages[:40])]
+    got = {r["doc_id"]: r["class_id"] for r in near_documents.near_duplicate_documents(docs(spark, map(" ".join, pages + copies))).collect()}
+    assert got == {i: i % 400 for i in range(440)}
+
+
 def test_mixture_meets_targets_and_limits(spark):
     texts = [prose(i, 5 + i % 90) for i in range(3000)]
     rows = [(i, t, None if i % 7 == 0 else "big" if i % 3 else f"s{i % 5}") for i, t in enumerate(texts)] + [(9000, None, "big"), (9001, "", None)]
