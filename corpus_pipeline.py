@@ -15,7 +15,7 @@ from fxmart.llm.mixing import mixed_documents
 from fxmart.llm.near_documents import near_duplicate_documents
 from fxmart.llm.packing import packed_documents
 from fxmart.llm.repeated_lines import without_repeated_lines
-from fxmart.llm.toxicity import model_of, toxicity_scores
+from fxmart.llm.toxicity import TOXIC_FROM, model_of, toxicity_scores
 
 
 def measured(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -24,8 +24,8 @@ def measured(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score 0.5 or more; the model learns from ``labels``."""
-    toxic = toxicity_scores(docs, model_of(docs, table(spark, sf_dir, "labels"))).where("score >= 0.5").select("doc_id")
+    """Drop the documents that count as toxic; the model learns from ``labels``."""
+    toxic = toxicity_scores(docs, model_of(docs, table(spark, sf_dir, "labels"))).where(F.col("score") >= TOXIC_FROM).select("doc_id")
     return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
 
 

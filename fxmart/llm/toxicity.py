@@ -24,6 +24,8 @@ from fxmart.llm.shingles import blocks
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that serve as patterns; they are written with a trailing ``*``.
 BEGINNINGS = (4, 5)
+#: A text with this score or more counts as toxic.
+TOXIC_FROM = 0.3
 
 
 def text_terms(text: str | None) -> set[str]:
@@ -165,7 +167,7 @@ def model_of(documents: DataFrame, labels: DataFrame, sample_rows: int = 10_000)
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores of all ``documents``; a score of 0.3 or more counts as toxic."""
+    """Scores of all ``documents``; those from ``TOXIC_FROM`` on count as toxic."""
     documents = table(spark, folder, "documents")
     scores = toxicity_scores(documents, model_of(documents, table(spark, folder, "labels")))
-    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

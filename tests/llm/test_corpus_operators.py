@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fxmart.llm import mixing, near_documents, near_vectors, packing, personal_data, quality_rules, repeated_lines, repeated_passages, toxicity, url_rules
 from fxmart.llm.components import connected_components
 
@@ -209,3 +210,10 @@ def test_toxicity_is_right_on_held_out_texts(spark):
     scores = [r["score"] for r in toxicity.toxicity_scores(docs(spark, ODD), model).collect()]
     assert len(scores) == len(ODD) and all(0 <= s < 0.3 for s in scores)
     assert toxicity.train_toxicity(table.where("toxic = 0")).score("anything") < 0.3
+
+
+def test_pipeline_drops_what_counts_as_toxic(spark, tiny, monkeypatch):
+    scores = spark.createDataFrame([(0, 0.29), (1, 0.3), (2, 0.4), (3, 0.6)], "doc_id long, score double")
+    monkeypatch.setattr(corpus_pipeline, "model_of", lambda *_: None)
+    monkeypatch.setattr(corpus_pipeline, "toxicity_scores", lambda *_: scores)
+    assert [r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs(spark, ["a", "b", "c", "d"]), tiny).collect()] == [0]
