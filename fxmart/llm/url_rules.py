@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.ml.fpm import FPGrowth
@@ -42,18 +43,25 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: (w != "") & ~w.rlike(r"^\p{N}+$")))
 
 
-def blocking_rules(labelled: DataFrame, support: float = 0.005, confidence: float = 0.95, lift: float = 2.0) -> DataFrame:
+def blocking_rules(labelled: DataFrame, support: float = 0.005, confidence: float = 0.95, factor: float = 2.0, least_surprise: float = 20) -> DataFrame:
     """Token combinations that mean ``block``: ``tokens``, ``key`` (the rarest one) and ``confidence``.
 
     ``labelled`` has ``tokens`` and ``verdict``.  Frequent combinations are
     mined by FP-growth.  Those below the support or confidence go, those that
-    do not raise the share of blocked URLs by the factor ``lift``, and those
+    do not lower the share of allowed URLs by ``factor``, which can be met
+    however many URLs are blocked, those that chance may explain, and those
     that hold a shorter rule.
     """
     items = written(labelled.select(F.array_append("tokens", F.concat(F.lit("="), "verdict")).alias("items")), "url-items")
     mined = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items).associationRules
+    blocked = F.col("confidence") / F.col("lift")
+    # Log-likelihood ratio of a rule's verdicts against those of all URLs; chance alone seldom reaches 20.
+    part = lambda share, usual: F.when(share > 0, share * F.log(share / usual)).otherwise(0.0)
+    surprise = 2 * items.count() * F.col("support") / F.col("confidence") * (part(F.col("confidence"), blocked) + part(1 - F.col("confidence"), 1 - blocked))
+    telling = (blocked < 1 - 1e-9) & ((1 - F.col("confidence")) * factor <= 1 - blocked)
     rules = written(
-        mined.where(F.col("lift") >= lift).where(F.array_contains("consequent", "=block") & ~F.exists("antecedent", lambda t: t.startswith("=")))
+        mined.where(F.array_contains("consequent", "=block")).where(telling).where(surprise >= least_surprise)
+        .where(~F.exists("antecedent", lambda t: t.startswith("=")))
         .select(F.array_sort("antecedent").alias("tokens"), "confidence").withColumn("rule", F.xxhash64("tokens")),
         "url-rules",
     )
@@ -65,12 +73,26 @@ def blocking_rules(labelled: DataFrame, support: float = 0.005, confidence: floa
     return rules.join(longer, "rule", "left_anti").join(keys, "rule").select("tokens", "key", "confidence")
 
 
+def evidence(known: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """The labelled URLs as evidence on words that the fixed rules do not name.
+
+    Those words make the labels, so they would only carry a rule over to
+    hosts or languages that it does not cover.  Where all labelled URLs of a
+    top-level domain have one verdict, every word looks one-sided, so these
+    URLs are left out.
+    """
+    labelled = known.where("verdict is not null").withColumn("top", F.substring_index("host", ".", -1))
+    both = labelled.groupBy("top").agg(F.min("verdict").alias("low"), F.max("verdict").alias("high")).where("low < high").select("top")
+    named = sorted({word for rule in rules for word in re.findall(r"[^\W_]+", rule.lower())})
+    return labelled.join(both, "top").select(F.array_except("tokens", F.array(*map(F.lit, named)).cast("array<string>")).alias("tokens"), "verdict")
+
+
 def judged_urls(pages: DataFrame, rules: dict[str, str] = FIXED_RULES) -> DataFrame:
     """Verdict on every URL, by the longest fixed rule, else by learned token rules.
 
     ``pages`` has ``page_id`` (unique) and ``url``; other columns are
     ignored.  The URLs that fixed rules decide are the labels that token
-    rules are mined from.  A learned rule is found through its rarest token,
+    rules are mined from, see ``evidence``.  A learned rule is found through its rarest token,
     an inverted index, and blocks the URLs that hold all its tokens.  A URL
     without any rule, also a null or empty one, is allowed.
     """
@@ -82,7 +104,7 @@ def judged_urls(pages: DataFrame, rules: dict[str, str] = FIXED_RULES) -> DataFr
         .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))),
         "urls",
     )
-    learned = blocking_rules(known.where("verdict is not null")).select(F.col("key").alias("token"), F.col("tokens").alias("needed"))
+    learned = blocking_rules(evidence(known, rules)).select(F.col("key").alias("token"), F.col("tokens").alias("needed"))
     rest = known.where("verdict is null").select("page_id", "tokens", F.explode("tokens").alias("token"))
     blocked = rest.join(learned, "token").where(F.size(F.array_except("needed", "tokens")) == 0).select("page_id").distinct()
     rows = known.join(blocked.withColumn("learned", F.lit("block")), "page_id", "left")

@@ -200,6 +200,15 @@ def test_url_rules_prefer_the_longest_and_learn_the_rest(spark):
     assert [got[len(urls) - 2][3], got[len(urls) - 1][3]] == ["block", "allow"]
 
 
+def test_url_rules_are_learned_when_most_urls_are_blocked(spark):
+    urls = [f"http://casino{i % 9}.poker.example.com/en/{i}" for i in range(300)] + [f"http://garden.shop.com/de/{i}" for i in range(100)]
+    urls += [f"http://tulip.net/fr/{i}" for i in range(100)]
+    urls += ["http://poker.org/de/1", "http://tulip.net/de/1", "http://rose.net/en/1", "http://garden.org/fr/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_rules.judged_urls(pages).collect()}
+    assert [got[i] for i in range(500, 504)] == ["block", "allow", "allow", "allow"]
+
+
 def test_toxicity_is_right_on_held_out_texts(spark):
     draw = random.Random(5)
     labelled = [(i, f"{prose(i, 60)} {'vile' + draw.choice(['ness', 'ly', 'st', 'r']) if i % 8 == 0 else 'calm'}", int(i % 8 == 0)) for i in range(1600)]
