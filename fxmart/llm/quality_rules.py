@@ -70,7 +70,7 @@ def holds(rule: list[Condition]) -> Column:
     return result
 
 
-def learn_rules(rows: DataFrame, most_rules: int = 8, most_conditions: int = 3, sure: float = 0.95, least_rows: int = 5) -> list[list[Condition]]:
+def learn_rules(rows: DataFrame, most_conditions: int = 3, sure: float = 0.95, least_rows: int = 5) -> list[list[Condition]]:
     """Learn rules that find bad texts, by sequential covering.
 
     ``rows`` has the tested statistics, ``bad`` (boolean) and ``grow``
@@ -78,7 +78,7 @@ def learn_rules(rows: DataFrame, most_rules: int = 8, most_conditions: int = 3,
     A rule gains the condition with the best information gain until it is
     pure, then loses its last ones while that does not hurt on the other
     rows.  It is kept if it is right for a share ``sure`` of them.  Rows that
-    it covers are left out for the next one.  Each step is one aggregate over
+    it covers are left out for the next one, until a rule fails.  Each step is one aggregate over
     all rows; only histograms of a few hundred counts come to the driver.
     """
     levels = [k / 40 for k in range(1, 40)]
@@ -86,7 +86,7 @@ def learn_rules(rows: DataFrame, most_rules: int = 8, most_conditions: int = 3,
     limits = {name: sorted({float(v) for row in marks for v in row[name] or []}) for name in TESTED}
     rules: list[list[Condition]] = []
     left = rows
-    while len(rules) < most_rules:
+    while True:
         rule: list[Condition] = []
         while len(rule) < most_conditions:
             best = _best_condition(left.where("grow").where(holds(rule)), limits)

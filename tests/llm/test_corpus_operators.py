@@ -100,6 +100,19 @@ def test_decision_list_finds_the_planted_rule(spark):
     assert caught.where("not bad").count() <= 0.05 * table.count()
 
 
+def test_decision_list_covers_every_kind_of_bad_text(spark):
+    names = quality_rules.TESTED
+    kinds = [(name, value) for value in (1.0, 0.0) for name in names][:12]
+    usual = lambda i: {name: (0.4, 0.5, 0.6)[(i // 3 + k) % 3] for k, name in enumerate(names)}
+    rows = [(*usual(i).values(), False, i % 3 > 0) for i in range(360)]
+    rows += [(*(usual(i) | {name: value}).values(), True, i % 3 > 0) for name, value in kinds for i in range(30)]
+    table = spark.createDataFrame(rows, ", ".join(f"{n} double" for n in names) + ", bad boolean, grow boolean")
+    rules = quality_rules.learn_rules(table)
+    caught = quality_rules.judged(table.withColumn("n_repeat_words", quality_rules.F.lit(0)), rules).where("rule is not null")
+    assert len(rules) > 8
+    assert caught.where("bad").count() >= 0.95 * 360 and caught.where("not bad").count() <= 0.05 * 360
+
+
 def test_repeated_passages_equal_brute_force(spark):
     shared = prose(2, 50)
     texts = [*ODD, prose(3, 100), prose(3, 100), f"{prose(4, 30)} {shared} {prose(5, 20)}", f"{shared}\n{prose(6, 40)}", "again " * 90, prose(7, 34), prose(7, 34)]
