@@ -8,6 +8,8 @@ link to their parent; a recursive query climbs from each leaf to the root.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,18 +19,21 @@ FANOUT = 3
 #: Number of the tree over the roots of all sources.
 TOP = -1
 
+#: The lowest levels hold most of the nodes.  They are climbed by themselves, so that the other steps need not read them again.
+LOW_LEVELS = 3
+
 CLIMB = """
 WITH RECURSIVE climb (tree, leaf_at, node_tree, node_level, node_at, step, siblings, folded) AS (
-    SELECT tree, leaf_at, node_tree, node_level, node_at, 0, X'', start FROM {leaves}
+    SELECT tree, leaf_at, node_tree, node_level, node_at, step, X'', folded FROM {start}
     UNION ALL
-    SELECT /*+ MERGE(r) */ c.tree, c.leaf_at, r.parent_tree, r.parent_level, r.parent_at, c.step + 1,
+    SELECT {hint} c.tree, c.leaf_at, r.parent_tree, r.parent_level, r.parent_at, c.step + 1,
            concat(left(r.hashes, 32 * (c.node_at % {fanout})), substring(r.hashes, 32 * (c.node_at % {fanout}) + 33)),
            unhex(sha2(lower(hex(concat(left(r.hashes, 32 * (c.node_at % {fanout})), c.folded,
                                        substring(r.hashes, 32 * (c.node_at % {fanout}) + 33)))), 256))
     FROM climb c JOIN {runs} r
       ON r.tree = c.node_tree AND r.level = c.node_level AND r.at = c.node_at DIV {fanout}
 )
-SELECT tree, leaf_at, step, siblings, folded FROM climb
+SELECT * FROM climb
 """
 
 
@@ -85,10 +90,7 @@ def built(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
         levels.append(runs)
         nodes = runs.select("tree", "at", hashed(hex_text(F.col("hashes"))).alias("hash"), "nodes")
         level += 1
-    found = roots[0]
-    for more in roots[1:]:
-        found = found.union(more)
-    return levels, written(found, "tree-roots")
+    return levels, written(reduce(DataFrame.union, roots), "tree-roots")
 
 
 def checked_manifest(documents: DataFrame, altered: Column) -> DataFrame:
@@ -132,13 +134,15 @@ def checked_manifest(documents: DataFrame, altered: Column) -> DataFrame:
             F.when(last, F.col("tree")).otherwise(F.col("at")).alias("parent_at"),
         )
 
-    every = [linked(runs) for runs in (*levels, *top_levels)]
     alone = F.col("nodes") == 1
     start = leaves.select(
         "tree", F.col("at").alias("leaf_at"), F.when(alone, TOP).otherwise(F.col("tree")).alias("node_tree"), F.lit(0).alias("node_level"),
-        F.when(alone, F.col("tree")).otherwise(F.col("at")).alias("node_at"), F.coalesce("changed", "hash").alias("start"),
+        F.when(alone, F.col("tree")).otherwise(F.col("at")).alias("node_at"), F.lit(0).alias("step"), F.coalesce("changed", "hash").alias("folded"),
     )
-    steps = climbed(start, every)
+    low = climbed(start, list(map(linked, levels[:LOW_LEVELS])), "/*+ MERGE(r) */")
+    arrived = low.where((F.col("node_tree") == TOP) | (F.col("node_level") == LOW_LEVELS))
+    high = climbed(arrived, list(map(linked, (*levels[LOW_LEVELS:], *top_levels))))
+    steps = low.where("step > 0").union(high)
     paths = steps.groupBy("tree", F.col("leaf_at").alias("at")).agg(
         F.max_by("folded", "step").alias("folded"), F.sort_array(F.collect_list(F.struct("step", "siblings"))).alias("steps")
     )
@@ -150,18 +154,19 @@ def checked_manifest(documents: DataFrame, altered: Column) -> DataFrame:
     )
 
 
-def climbed(start: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Every step of every leaf's way to the root, by one recursive query over the stored runs."""
+def climbed(start: DataFrame, levels: list[DataFrame], hint: str = "") -> DataFrame:
+    """Every step from the nodes of ``start`` up through the stored ``levels``, by one recursive query.
+
+    The first rows are those of ``start``, without siblings.
+    """
     if not levels:
-        return start.select("tree", "leaf_at", F.lit(0).alias("step"), F.lit(b"").alias("siblings"), F.col("start").alias("folded"))
-    runs = levels[0]
-    for more in levels[1:]:
-        runs = runs.union(more)
+        return start.withColumn("siblings", F.lit(b"")).select("tree", "leaf_at", "node_tree", "node_level", "node_at", "step", "siblings", "folded")
+    runs = written(reduce(DataFrame.union, levels), "tree-runs")
     spark = start.sparkSession
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")
     try:
-        return written(spark.sql(CLIMB, leaves=start, runs=written(runs, "tree-runs"), fanout=FANOUT), "climb")
+        return written(spark.sql(CLIMB.replace("{hint}", hint), start=start, runs=runs, fanout=FANOUT), "climb")
     finally:
         spark.conf.set(limit, before)
