@@ -23,7 +23,7 @@ from fxmart.llm.repeated_lines import let
 PART_CELLS = 12
 #: Passes of peeling; a sketch that needs more is retried larger.
 PASSES = 10
-#: A sketch that fails is replaced by so many.
+#: A sketch that fails is replaced by so many, one for each value of three bits.
 SPLIT = 8
 
 
@@ -34,10 +34,10 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def entries(cells: Column, level: int) -> Column:
-    """Cell contents (``n``, ``key``, ``check``) with the three places of their key in a sketch of this level."""
+    """Cell contents (``n``, ``key``, ``check``) with the places of their key in the three parts of a sketch of this level."""
 
     def placed(c: Column) -> Column:
-        at = lambda h, part: (F.pmod(F.shiftrightunsigned(h, 20 * part), F.lit(PART_CELLS)) + part * PART_CELLS).cast("int")
+        at = lambda h, part: F.pmod(F.shiftrightunsigned(h, 20 * part), F.lit(PART_CELLS)).cast("int")
         return let(F.xxhash64(c["key"], F.lit(level)), lambda h: F.struct(
             c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"), *(at(h, part).alias(f"at{part}") for part in range(3))
         ))
@@ -52,11 +52,12 @@ def cell(n: Column, key: Column, check: Column) -> Column:
 def with_added(sketch: Column, contents: Column) -> Column:
     """A sketch with all ``contents`` added to their cells."""
 
-    def filled(c: Column, i: Column) -> Column:
-        here = F.filter(contents, lambda e: (e["at0"] == i) | (e["at1"] == i) | (e["at2"] == i))
-        return F.aggregate(here, c, lambda a, e: cell(a["n"] + e["n"], a["key"].bitwiseXOR(e["key"]), a["check"].bitwiseXOR(e["check"])))
+    def part(k: int) -> Column:
+        merged = lambda a, e: cell(a["n"] + e["n"], a["key"].bitwiseXOR(e["key"]), a["check"].bitwiseXOR(e["check"]))
+        filled = lambda c, i: F.aggregate(F.filter(contents, lambda e: e[f"at{k}"] == i), c, merged)
+        return F.transform(F.slice(sketch, k * PART_CELLS + 1, PART_CELLS), filled)
 
-    return F.transform(sketch, filled)
+    return F.concat(*map(part, range(3)))
 
 
 def sketch_of(digests: Column, level: int = 0) -> Column:
@@ -101,7 +102,7 @@ def differing_paragraphs(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
     ``pairs`` has the columns ``keys``, which name a pair, and the distinct
     digests ``a`` and ``b`` of its versions; null is no digest.  A pair whose
-    sketches cannot be peeled is dealt to eight sketches by a hash of the
+    sketches cannot be peeled is dealt to eight sketches by three bits of the
     digests, each as large as the first; only those that fail are dealt on.
     Every digest takes part once at each level, so long texts take no more
     than their share.  Returns ``keys``, ``only_a`` and ``only_b``, the numbers
@@ -124,7 +125,7 @@ def differing_paragraphs(pairs: DataFrame, keys: list[str]) -> DataFrame:
         failed = tried.where("not clean")
         if failed.isEmpty():
             break
-        part = lambda c: F.filter(c, lambda d: F.pmod(F.xxhash64(d, F.lit(-1 - level)), F.lit(SPLIT)) == F.col("part"))
+        part = lambda c: F.filter(c, lambda d: F.shiftrightunsigned(d, 3 * level).bitwiseAND(F.lit(SPLIT - 1)) == F.col("part"))
         rest = failed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLIT - 1)))).select(*keys, part("a").alias("a"), part("b").alias("b"))
         level += 1
     return reduce(DataFrame.union, done).groupBy(*keys).agg(F.sum("only_a").alias("only_a"), F.sum("only_b").alias("only_b"))
