@@ -2,7 +2,7 @@
 
 from fxmart.functions.parsing import (
     date_parts,
-    descending_text_key,
+    latest_first,
     exact_date,
     month_start,
     parse_int_text,
@@ -21,7 +21,7 @@ from fxmart.functions.payloads import (
 
 __all__ = [
     "date_parts",
-    "descending_text_key",
+    "latest_first",
     "exact_date",
     "month_start",
     "parse_int_text",

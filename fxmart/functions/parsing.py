@@ -84,15 +84,14 @@ def parse_local_timestamp(c: Column | str) -> Column:
     )
 
 
-def descending_text_key(ts: Column) -> Column:
-    """A text key whose ascending order is the descending order of ``ts``.
+def latest_first(ts: Column) -> Column:
+    """A key whose ascending order is the descending order of local timestamps, null last.
 
-    Fixed-width digits with every digit complemented sort in reverse; a NULL
-    timestamp maps to a key after every real one.  Used to pick "latest
-    first" rows with ``min_by`` so that the choice aggregates map-side.
+    It is the time still to pass until a far day, on the clock of the
+    timestamps themselves: no time zone takes part.  Used to pick the latest
+    row with ``min_by``, so that the choice aggregates map-side.
     """
-    fixed = F.date_format(ts, "yyyyMMddHHmmssSSSSSS")
-    return F.coalesce(F.translate(fixed, "0123456789", "9876543210"), F.lit("~"))
+    return F.struct(ts.isNull(), F.lit("9999-12-31 23:59:59").cast("timestamp_ntz") - ts)
 
 
 def strftime_shape(fmt: str) -> str:

@@ -72,10 +72,13 @@ def variant_text(v: Column, path: str) -> Column:
 def number_text(x: Column) -> Column:
     """A JSON value as plain decimal text: no exponent, no trailing zeros.
 
-    Numbers and numeric strings that 20 digits before and 18 after the point
-    cannot hold keep their JSON text, as do other values; JSON null stays NULL.
+    Numbers and numeric strings that are plain already keep all their digits.
+    Others, such as those with an exponent, are written out if 20 digits
+    before and 18 after the point hold them, and else keep their JSON text, as
+    do other values; JSON null stays NULL.
     """
+    text = F.try_variant_get(x, "$", "string")
     d = F.try_variant_get(x, "$", "decimal(38,18)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(d, r"(\.\d*?)0+$", "$1"), r"\.$", "")
     whole = d.cast("double") == F.try_variant_get(x, "$", "double")
-    return F.coalesce(F.when(whole, plain), F.try_variant_get(x, "$", "string"))
+    digits = F.when(text.rlike(r"\A-?(0|[1-9]\d*)(\.\d+)?\z"), text).when(whole, d)
+    return F.coalesce(F.regexp_replace(F.regexp_replace(digits, r"(\.\d*?)0+$", "$1"), r"\.$", ""), text)

@@ -147,21 +147,6 @@ def indicator_raw_rows(payloads: DataFrame, date_retrieved: str, keep: tuple[str
     )
 
 
-def union_batches(batches: list[DataFrame], columns: list[str]) -> DataFrame | None:
-    """Concatenate per-request results by column name, keeping duplicates.
-
-    Missing batches (None) are skipped; columns are aligned to ``columns``.
-    Returns None when no batch is given.
-    """
-    present = [b for b in batches if b is not None]
-    if not present:
-        return None
-    out = present[0].select(*columns)
-    for b in present[1:]:
-        out = out.unionByName(b.select(*columns), allowMissingColumns=True)
-    return out
-
-
 def country_batches(observations: DataFrame, by: str = "country_request") -> DataFrame:
     """Row count of each non-empty per-request batch of observations."""
     return observations.groupBy(by).agg(F.count(F.lit(1)).alias("row_count"))

@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def exact_mean_3dp(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+def exact_mean_3dp(df: DataFrame, keys: list[str], value: str, out: str, rows: str | None = None) -> DataFrame:
     """Group ``df`` and average a decimal(p,3) column exactly.
 
     The sum is kept in integer thousandths, so the mean is rounded once, half
     away from zero, to 3 decimals: ``(2|m| + n) div 2n`` with the sign of
     ``m``.  NULL values are ignored; a group of NULLs averages to NULL.  The
     aggregate is map-side combinable, so a hot key costs one partial row per
-    task.
+    task.  With ``rows``, a column of that name counts the rows of each group.
     """
     milli = (F.col(value) * F.lit(1000)).cast("decimal(18,0)")
-    agg = df.groupBy(*keys).agg(F.sum(milli).alias("_m"), F.count(value).alias("_n"))
+    agg = df.groupBy(*keys).agg(F.sum(milli).alias("_m"), F.count(value).alias("_n"), F.count("*").alias("_rows"))
     q = F.expr(
         "CASE WHEN _n = 0 THEN NULL "
         "WHEN _m < 0 THEN -((2 * (-_m) + _n) div (2 * _n)) "
         "ELSE (2 * _m + _n) div (2 * _n) END"
     )
     mean = (q.cast("decimal(18,0)") / F.lit(1000)).cast("decimal(10,3)")
-    return agg.select(*keys, mean.alias(out))
+    return agg.select(*keys, mean.alias(out), *([F.col("_rows").alias(rows)] if rows else []))
 
 
 def fct_usd_avg(stg: DataFrame) -> DataFrame:

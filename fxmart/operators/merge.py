@@ -99,11 +99,6 @@ def keyed_upsert(
     return merged, rejected
 
 
-def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """Target rows followed by ``rows`` aligned by name; repeats kept."""
-    return target.unionByName(rows.select(*target.columns))
-
-
 def latest_per_key(
     rows: DataFrame,
     keys: Sequence[str],

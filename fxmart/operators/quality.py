@@ -95,6 +95,32 @@ def rule_violation(rule: Rule, columns: Sequence[str]) -> Column:
     raise ValueError(f"rule {rule.rule_id}: unknown check {rule.check_name!r}")
 
 
+def failed_rules(rules: Sequence[Rule], columns: Sequence[str]) -> Column:
+    """The ``rule_id`` of every rule that a row fails, in ascending order."""
+    ids = [F.when(rule_violation(r, columns), F.lit(r.rule_id)) for r in sorted(rules, key=lambda r: r.rule_id)]
+    return F.array_compact(F.array(*ids)) if ids else F.array().cast("array<int>")
+
+
+def repeated_keys(counted: DataFrame, mart: str, columns: Sequence[str]) -> DataFrame:
+    """One row of a mart's ``unique`` check: how many keys without a null part are found on several rows.
+
+    ``counted`` has ``n``, a number of the mart's rows, for each set of values.
+    """
+    known = counted.dropna(subset=list(columns)).groupBy(*columns).agg(F.sum("n").alias("n"))
+    return _mart_check(known.agg(F.count_if(F.col("n") > 1).alias("failures")), mart, "unique", columns)
+
+
+def missing_dimension_rows(counted: DataFrame, mart: str, column: str, dimension: DataFrame) -> DataFrame:
+    """One row of a mart's ``relationship`` check: how many of its rows have a code that the dimension lacks."""
+    codes = counted.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("n").alias("n"))
+    lost = codes.join(dimension.select(column).distinct(), column, "left_anti")
+    return _mart_check(lost.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures")), mart, "relationship", [column])
+
+
+def _mart_check(failures: DataFrame, mart: str, check: str, columns: Sequence[str]) -> DataFrame:
+    return failures.select(F.lit(mart).alias("mart"), F.lit(check).alias("check_name"), F.lit(",".join(columns)).alias("column_names"), "failures")
+
+
 def rules_from_table(rules: DataFrame) -> list[Rule]:
     """Read the declared check rules, a configuration table, for planning."""
     return [

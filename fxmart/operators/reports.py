@@ -107,7 +107,7 @@ def request_grid(lookup: DataFrame, catalog: DataFrame) -> DataFrame:
     return countries.select("country_code", F.explode(active).alias("indicator_code"))
 
 
-def request_urls(payloads: DataFrame, lookup: DataFrame, catalog: DataFrame, base: str) -> DataFrame:
+def request_urls(payloads: DataFrame, lookup: DataFrame, catalog: DataFrame, fx_base: str, indicator_base: str) -> DataFrame:
     """API request URLs: one per FX run month, one per country-indicator request.
 
     No credential is stored; a fetcher adds it when it sends the request.
@@ -117,14 +117,14 @@ def request_urls(payloads: DataFrame, lookup: DataFrame, catalog: DataFrame, bas
     fx = months.select(
         F.lit("fx").alias("kind"),
         "request_key",
-        F.concat(F.lit(base + "/historical/"), F.col("request_key"), F.lit(".json?symbols="), symbols).alias("url"),
+        F.concat(F.lit(fx_base + "/historical/"), F.col("request_key"), F.lit(".json?symbols="), symbols).alias("url"),
     )
     grid = request_grid(lookup, catalog)
     ind = grid.select(
         F.lit("indicator").alias("kind"),
         F.concat_ws("/", "country_code", "indicator_code").alias("request_key"),
         F.concat(
-            F.lit(base + "/countries/"), F.col("country_code"), F.lit("/indicators/"),
+            F.lit(indicator_base + "/countries/"), F.col("country_code"), F.lit("/indicators/"),
             F.col("indicator_code"), F.lit("?format=json&per_page=100"),
         ).alias("url"),
     )
@@ -250,7 +250,7 @@ def currency_cross_rates(payloads: DataFrame) -> DataFrame:
 
     The latest usable payload per run month is picked by a map-side
     ``max_by`` over (fetched_at, payload_id), so only ids are shuffled; its
-    positive rates are then paired inside the row (a second explode of the
+    positive, finite rates are then paired inside the row (a second explode of the
     same map), so the pairs need no join.  Output per month is bounded by
     the square of the number of quoted currencies.
     """
@@ -270,7 +270,7 @@ def currency_cross_rates(payloads: DataFrame) -> DataFrame:
                 F.try_variant_get(F.col("_v"), "$.rates", "map<string,variant>"),
                 lambda _k, x: F.try_variant_get(x, "$", "double"),
             ),
-            lambda _k, r: r > 0,
+            lambda _k, r: (r > 0) & (r < float("inf")),
         ).alias("_q"),
     )
     base = rates.select("date", "_q", F.explode("_q").alias("base", "_rb"))

@@ -11,21 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fxmart.functions.parsing import descending_text_key, exact_date, parse_int_text, parse_local_timestamp
+from fxmart.functions.parsing import exact_date, latest_first, parse_int_text, parse_local_timestamp
 from fxmart.operators.marts import fct_usd_avg
 
 CURRENT_COLUMNS = ["country_code", "indicator_code", "year", "country_name", "indicator_name", "value", "date_retrieved"]
 
 
-def indicator_dedup_latest(raw: DataFrame) -> DataFrame:
-    """One current observation per (country_code, indicator_code, integer year).
-
-    Counted rows have a value, a non-empty country code, an indicator code
-    and an integer year.  The latest ``date_retrieved`` wins; ties go to the
-    larger value, then the smaller country and indicator names.  The choice
-    is a ``min_by`` aggregate, so it combines map-side.
-    """
-    rows = raw.select(
+def counted_observations(raw: DataFrame) -> DataFrame:
+    """Raw indicator rows with a value, a non-empty country code, an indicator code and an integer year."""
+    return raw.select(
         "country_code",
         "indicator_code",
         parse_int_text(F.col("year")).alias("year"),
@@ -40,8 +34,18 @@ def indicator_dedup_latest(raw: DataFrame) -> DataFrame:
         & F.col("indicator_code").isNotNull()
         & F.col("year").isNotNull()
     )
+
+
+def indicator_dedup_latest(raw: DataFrame) -> DataFrame:
+    """One current observation per (country_code, indicator_code, integer year).
+
+    The latest ``date_retrieved`` wins; ties go to the
+    larger value, then the smaller country and indicator names.  The choice
+    is a ``min_by`` aggregate, so it combines map-side.
+    """
+    rows = counted_observations(raw)
     order = F.struct(
-        descending_text_key(parse_local_timestamp(F.col("date_retrieved"))),
+        latest_first(parse_local_timestamp(F.col("date_retrieved"))),
         (-F.col("value")),
         F.col("country_name"),
         F.col("indicator_name"),

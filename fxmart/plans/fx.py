@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmart.functions import parsing
-from fxmart.operators import flatten, marts, merge, reports, series, staging
+from fxmart.operators import flatten, history, marts, merge, reports, series, staging
 from fxmart.plans.warehouse import Warehouse
 from fxmart.schemas import RAW_FX_COLUMNS, RAW_FX_SCHEMA
 from fxmart.sources import transfer_csv
@@ -153,7 +153,7 @@ def append_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | Non
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
     create_fx_raw(wh, seed=t.read("exchange_rate_raw"))
-    wh.append("exchange_rate", t.read("fx_batch_rows").withColumn(FX_PARTITION, fx_partition_value()))
+    wh.append("exchange_rate", t.read("fx_batch_rows"))
     return fx_raw(wh)
 
 
@@ -161,17 +161,12 @@ def append_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | Non
 # the text does not start with four digits).  Rows with equal dates share a
 # partition, so a merge on (currency, date) reads and rewrites only the years
 # its batches hold.
-FX_PARTITION = "date_year"
-
-
-def fx_partition_value(col: str = "date") -> F.Column:
-    c = F.col(col)
-    return F.when(c.rlike(r"\A\d{4}"), F.substring(c, 1, 4)).otherwise(F.lit("none"))
+FX_PARTITION = ("date_year", "CASE WHEN date RLIKE '^[0-9]{4}' THEN left(date, 4) ELSE 'none' END")
 
 
 def create_fx_raw(wh: Warehouse, seed: DataFrame | None = None) -> DataFrame:
     """The warehouse's raw exchange-rate table, year-partitioned, optionally seeded."""
-    return wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=seed, partition=(FX_PARTITION, fx_partition_value()))
+    return wh.create_raw("exchange_rate", RAW_FX_SCHEMA, seed=seed, partition=FX_PARTITION)
 
 
 def current_fx_raw(wh: Warehouse, t: TableFolder) -> DataFrame:
@@ -201,13 +196,14 @@ def upsert_into_fx_raw(wh: Warehouse, batches: DataFrame, initial: DataFrame | N
         )
         create_fx_raw(wh, seed=merged)
         return rejected
-    staged = wh.materialize(batches.withColumn(FX_PARTITION, fx_partition_value()), "batch_rows")
-    years = [r[0] for r in staged.select(FX_PARTITION).distinct().collect()]
+    year, year_value = FX_PARTITION
+    staged = wh.materialize(batches.withColumn(year, F.expr(year_value)), "batch_rows")
+    years = [r[0] for r in staged.select(year).distinct().collect()]
     if not years:
         return staged.select(merge_args.get("batch_col", "batch_id")).where(F.lit(False))
-    target = wh.raw("exchange_rate").where(F.col(FX_PARTITION).isin(years)).select(*RAW_FX_COLUMNS)
-    merged, rejected = merge.keyed_upsert(target, staged.drop(FX_PARTITION), stage=wh.materialize, **merge_args)
-    wh.replace_partitions("exchange_rate", merged, (FX_PARTITION, fx_partition_value()))
+    target = wh.raw("exchange_rate").where(F.col(year).isin(years)).select(*RAW_FX_COLUMNS)
+    merged, rejected = merge.keyed_upsert(target, staged.drop(year), stage=wh.materialize, **merge_args)
+    wh.replace_partitions("exchange_rate", merged)
     return rejected
 
 
@@ -220,9 +216,7 @@ def keyed_upsert(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
     rejected = upsert_into_fx_raw(wh, t.read("fx_batch_rows"), initial=t.read("exchange_rate_raw"))
-    wh.write_side_table(
-        "raw", "fx_batch_quarantine", rejected.select("batch_id", F.lit("repeated_key").alias("reason"))
-    )
+    wh.append_new("raw", "fx_batch_quarantine", rejected.select("batch_id", F.lit("repeated_key").alias("reason")), ["batch_id"])
     return fx_raw(wh)
 
 
@@ -279,9 +273,7 @@ def load_fx_payloads(wh: Warehouse, target: DataFrame, payloads: DataFrame, look
     ``target`` is the landed raw table the warehouse's raw table starts from.
     """
     parsed = flatten.with_fx_parse(payloads)
-    wh.write_side_table(
-        "raw", "fx_payload_quarantine", parsed.where(F.col("reason").isNotNull()).select("payload_id", "reason")
-    )
+    wh.append_new("raw", "fx_payload_quarantine", parsed.where(F.col("reason").isNotNull()).select("payload_id", "reason"), ["payload_id"])
     batches = flatten.fx_rates_explode(payloads, lookup, keep=("payload_id", "fetched_at"))
     upsert_into_fx_raw(wh, batches, initial=target, **PAYLOAD_ORDER)
     publish_fx_marts(wh, publish_fx_staging(wh, lookup))
@@ -365,3 +357,31 @@ def fx_rate_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
 def fx_fetch_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run month: payloads landed, usable ones, and the days to the first usable fetch."""
     return reports.fx_fetch_lag(TableFolder(spark, source_dir).read("fx_payloads"))
+
+
+def fx_rate_history(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every version of each monthly rate in the landed documents, kept in the snapshots layer."""
+    return load_rate_history(warehouse or Warehouse(spark), TableFolder(spark, source_dir).read("fx_payloads"))
+
+
+def load_rate_history(wh: Warehouse, payloads: DataFrame) -> DataFrame:
+    """Add rates documents to the history of the rates, in any order and any number of times.
+
+    A document that arrives late can split a version in two.  So the layer
+    also keeps what every fetch said, and the versions of the years that the
+    documents touch are found anew from that.  A rerun gives the same rows.
+    """
+    tables = {"rate_fetches": history.one_per_fetch, "exchange_rate_history": history.rate_versions}
+    fresh = wh.materialize(history.fetched_rates(payloads), "fetched_rates")
+    empty = fresh.limit(0)
+    for table, step in tables.items():
+        empty = step(empty)
+        if not wh.has("snapshots", table):
+            wh.create_table("snapshots", table, empty, FX_PARTITION)
+    year, value = FX_PARTITION
+    years = [r[0] for r in fresh.select(F.expr(value).alias(year)).distinct().collect()]
+    known = wh.table("snapshots", "rate_fetches").where(F.col(year).isin(years)).select(*fresh.columns)
+    merged = wh.materialize(history.one_per_fetch(known.union(fresh)), "rate_fetches")
+    wh.replace_partitions("rate_fetches", merged, "snapshots")
+    wh.replace_partitions("exchange_rate_history", history.rate_versions(merged), "snapshots")
+    return wh.table("snapshots", "exchange_rate_history").drop(year)

@@ -98,11 +98,11 @@ def request_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.request_grid(t.lookup("currency_lookup"), t.lookup("indicator_catalog"))
 
 
-def request_urls(spark: SparkSession, source_dir: str, base: str = "https://api.example.org") -> DataFrame:
-    """Request URLs of both APIs under the URL prefix ``base``."""
+def request_urls(spark: SparkSession, source_dir: str, fx_base: str = "https://openexchangerates.org/api", indicator_base: str = "https://api.worldbank.org/v2") -> DataFrame:
+    """Request URLs of the rates API and the indicator API under their URL prefixes."""
     t = TableFolder(spark, source_dir)
     return reports.request_urls(
-        t.read("fx_payloads"), t.lookup("currency_lookup"), t.lookup("indicator_catalog"), base
+        t.read("fx_payloads"), t.lookup("currency_lookup"), t.lookup("indicator_catalog"), fx_base, indicator_base
     )
 
 
@@ -273,7 +273,7 @@ def indicator_keyed_load(spark: SparkSession, source_dir: str, warehouse: Wareho
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
     good, quarantined = keyed_observations(t.read("indicator_payloads"))
-    wh.write_side_table("raw", "indicator_observation_quarantine", quarantined)
+    wh.append_new("raw", "indicator_observation_quarantine", quarantined, ["payload_id", "obs_index"])
     schema = good.select(*KEYED_COLUMNS, "fetched_at", "obs_index").schema
     existing = wh.create_raw("world_bank_keyed", schema)
     table = wh.write_version("world_bank_keyed", merge_keyed_observations(existing, good))
@@ -381,7 +381,7 @@ def complete_indicator_pages(spark: SparkSession, payloads: DataFrame, fetch_pag
     tell that its series has grown.  Returns the final landed set.
     """
     cols = payloads.columns
-    landed = wh.write_side_table("raw", "indicator_pages", payloads.select(*cols), mode="overwrite")
+    landed = wh.create_table("raw", "indicator_pages", payloads.select(*cols))
     while True:
         missing = wh.materialize(reports.indicator_missing_pages(landed), "missing_pages")
         if missing.isEmpty():
@@ -391,7 +391,8 @@ def complete_indicator_pages(spark: SparkSession, payloads: DataFrame, fetch_pag
             "payload_id", F.coalesce(top, F.lit(0)) + 1 + F.monotonically_increasing_id()
         )
         fetched = wh.materialize(fetched.select(*cols), "fetched_pages")
-        landed = wh.write_side_table("raw", "indicator_pages", fetched, mode="append")
+        wh.append("indicator_pages", fetched)
+        landed = wh.raw("indicator_pages")
         usable = indicator_payload_reason(F.col("http_status"), parse_body("body")).isNull()
         if fetched.where(usable).isEmpty():
             return landed

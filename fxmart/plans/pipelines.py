@@ -1,20 +1,24 @@
-"""The two jobs end to end, from API requests to marts.
+"""Both jobs in one warehouse, and end to end from API requests to marts.
 
 Requests are built from the lookups, fetched on the executors with an
-injected ``fetch(url) -> (http_status, body)``, and landed once as payload
-tables in the warehouse; the loads then read only what was landed, so a
-recomputed partition never fetches twice into the result.
+injected ``fetch(url) -> (http_status, body)``, written once and added to the
+payload tables of the warehouse.  A run loads only what it fetched itself,
+from the written files, so a recomputed partition never fetches twice into the
+result, and earlier runs are not loaded again.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmart.functions.parsing import month_start
 from fxmart.operators import reports
-from fxmart.plans.fx import load_fx_payloads
-from fxmart.plans.indicators import run_timestamp
+from fxmart.plans.fx import fx_monthly_load, load_fx_payloads
+from fxmart.plans.indicators import indicator_yearly_load, run_timestamp
 from fxmart.plans.warehouse import Warehouse
 from fxmart.sources.api import Fetch, fetch_documents
 from fxmart.sources.tables import TableFolder
@@ -52,9 +56,8 @@ def fx_pipeline(
         F.concat(F.lit(base + "/historical/"), F.col("_month"), F.lit(".json?symbols="), symbols).alias("url"),
     )
     fetched = fetch_documents(requests, fetch, fail_on_error=True)
-    landed = wh.write_side_table(
-        "raw", "fx_payloads", fetched.withColumn("payload_id", _payload_id()).select(*FX_PAYLOAD_COLUMNS)
-    )
+    landed = wh.materialize(fetched.withColumn("payload_id", _payload_id()).select(*FX_PAYLOAD_COLUMNS), "fetched_documents")
+    wh.append_new("raw", "fx_payloads", landed, ["payload_id"])
     return load_fx_payloads(wh, t.read("exchange_rate_raw"), landed, lookup)
 
 
@@ -88,14 +91,44 @@ def indicator_pipeline(
     )
     requests = indicators.indicator_page_urls(requests, base)
     fetched = fetch_documents(requests, fetch, pause_seconds=pause_seconds, tasks=tasks)
-    landed = wh.write_side_table(
-        "raw",
-        "indicator_payloads",
-        fetched.withColumn("payload_id", _payload_id())
-        .withColumn("body", F.coalesce("body", F.lit("")))
-        .select(*INDICATOR_PAYLOAD_COLUMNS, "error"),
-    )
+    pages = fetched.withColumn("payload_id", _payload_id()).withColumn("body", F.coalesce("body", F.lit("")))
+    landed = wh.materialize(pages.select(*INDICATOR_PAYLOAD_COLUMNS, "error"), "fetched_pages")
+    wh.append_new("raw", "indicator_payloads", landed, ["payload_id"])
     wh.create_raw("world_bank_raw", indicators.RAW_INDICATOR_SCHEMA, seed=t.read("indicator_raw"))
     indicators.append_observations(wh, landed, date_retrieved or run_timestamp())
     indicators.publish_indicator_marts(wh, indicators.publish_indicator_staging(wh, t.lookup("name_rules")))
     return wh.mart("fct_worldbank")
+
+
+RELATIONS = {
+    "raw": ["exchange_rate", "world_bank_raw"],
+    "staging": ["stg_exchange_rate", "stg_worldbank"],
+    "marts": ["fct_usd_avg", "dim_countries", "fct_worldbank", "dim_indicators"],
+}
+
+
+def relation_counts(wh: Warehouse, count: str) -> DataFrame:
+    """Row counts of the raw tables, staging views and marts, as they are now."""
+    counts = (
+        wh.table(layer, relation).agg(F.count("*").alias(count)).select(F.lit(layer).alias("layer"), F.lit(relation).alias("relation"), count)
+        for layer, relations in RELATIONS.items() for relation in relations
+    )
+    return wh.materialize(reduce(DataFrame.union, counts), "relation_counts")
+
+
+def warehouse_full_load(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
+    """Run both loads twice into one named warehouse, and count all relations after each run.
+
+    Each run, and each count, opens the warehouse by its name in a session of
+    its own.  The second run adds the landed observations once more and
+    changes nothing else.
+    """
+    name = name or f"full_load_{uuid.uuid4().hex[:10]}"
+    counts = []
+    for count in ("rows_first", "rows_second"):
+        session = spark.newSession()
+        wh = Warehouse(session, name=name)
+        fx_monthly_load(session, source_dir, warehouse=wh)
+        indicator_yearly_load(session, source_dir, warehouse=wh)
+        counts.append(relation_counts(Warehouse(spark, name=name), count))
+    return counts[0].join(counts[1], ["layer", "relation"])

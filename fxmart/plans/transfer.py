@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxmart.operators import reports
+from fxmart.plans.fx import create_fx_raw
 from fxmart.plans.warehouse import Warehouse
 from fxmart.schemas import RAW_FX_SCHEMA, RAW_INDICATOR_SCHEMA
 from fxmart.sources import transfer_csv
 from fxmart.sources.tables import TableFolder
 
-# Warehouse raw table fed by each transfer target.
-TARGET_TABLES = {"exchange_rate": ("exchange_rate", RAW_FX_SCHEMA), "world_bank_raw": ("world_bank_raw", RAW_INDICATOR_SCHEMA)}
+# Raw table fed by each transfer target.
+TARGET_SCHEMAS = {"exchange_rate": RAW_FX_SCHEMA, "world_bank_raw": RAW_INDICATOR_SCHEMA}
 
 
 def parsed_records(landed: DataFrame) -> DataFrame:
@@ -29,14 +30,16 @@ def csv_transfer_load(spark: SparkSession, source_dir: str, warehouse: Warehouse
     t = TableFolder(spark, source_dir)
     wh = warehouse or Warehouse(spark)
     recs = wh.materialize(parsed_records(t.read("landed_csv")), "transfer_records")
-    wh.write_side_table(
+    wh.append_new(
         "raw", "transfer_quarantine",
         recs.where(F.col("problem").isNotNull()).select("file_name", "record_no", "target_table", "fields", "problem"),
+        ["file_name", "record_no"],
     )
     good = recs.where(F.col("problem").isNull())
-    for target, (table, schema) in TARGET_TABLES.items():
-        wh.create_raw(table, schema)
-        wh.append(table, transfer_csv.records_as_table(good.where(F.col("target_table") == target), schema))
+    create_fx_raw(wh)
+    wh.create_raw("world_bank_raw", RAW_INDICATOR_SCHEMA)
+    for target, schema in TARGET_SCHEMAS.items():
+        wh.append(target, transfer_csv.records_as_table(good.where(F.col("target_table") == target), schema))
     return good.select("file_name", "record_no", "target_table", "fields")
 
 
@@ -67,7 +70,7 @@ def csv_bulk_load(spark: SparkSession, source_dir: str, warehouse: Warehouse | N
     ).withColumn("accepted", F.col("bad_records") == 0)
     files = wh.materialize(files, "bulk_files")
     accepted = recs.join(files.where("accepted").select("file_name"), "file_name", "left_semi")
-    wh.create_raw("exchange_rate", RAW_FX_SCHEMA)
+    create_fx_raw(wh)
     wh.append("exchange_rate", transfer_csv.records_as_table(accepted, RAW_FX_SCHEMA))
     return files
 
@@ -78,8 +81,6 @@ def payload_quarantine(spark: SparkSession, source_dir: str, warehouse: Warehous
     wh = warehouse or Warehouse(spark)
     fx, ind = t.read("fx_payloads"), t.read("indicator_payloads")
     flagged = wh.materialize(reports.payload_quarantine_all(fx, ind), "payload_reasons")
-    wh.write_side_table("raw", "usable_payloads", flagged.where(F.col("reason").isNull()).select("source_table", "payload_id"))
-    quarantine = wh.write_side_table(
-        "raw", "payload_quarantine", flagged.where(F.col("reason").isNotNull()).select("source_table", "payload_id", "reason")
-    )
-    return quarantine
+    keys = ["source_table", "payload_id"]
+    wh.append_new("raw", "usable_payloads", flagged.where(F.col("reason").isNull()).select(*keys), keys)
+    return wh.append_new("raw", "payload_quarantine", flagged.where(F.col("reason").isNotNull()).select(*keys, "reason"), keys)

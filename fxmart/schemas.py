@@ -37,12 +37,6 @@ RAW_INDICATOR_SCHEMA = T.StructType(
     ]
 )
 
-# Target name of each raw table in the transfer files.
-TRANSFER_TARGETS = {
-    "exchange_rate": RAW_FX_SCHEMA,
-    "world_bank_raw": RAW_INDICATOR_SCHEMA,
-}
-
 # Fixed provenance label of rows loaded from the rates API.
 FX_SOURCE_LABEL = "open_exchange_rates"
 

@@ -69,11 +69,9 @@ def test_month_start(spark):
     assert [r["m"] for r in df.collect()] == ["2024-01-01", "2021-05-01", "2024-02-01"]
 
 
-def test_local_timestamp_and_descending_key_order(spark):
+def test_local_timestamps_latest_first(spark):
     texts = ["2022-11-21T09:19:58.215560", "2022-11-21T09:19:58", "2022-11-21T09:19:59", "junk", None]
-    df = one_column(spark, texts).select(
-        "s", parsing.descending_text_key(parsing.parse_local_timestamp("s")).alias("k")
-    )
+    df = one_column(spark, texts).select("s", parsing.latest_first(parsing.parse_local_timestamp("s")).alias("k"))
     ordered = [r["s"] for r in df.orderBy("k").collect()]
     assert ordered[:3] == ["2022-11-21T09:19:59", "2022-11-21T09:19:58.215560", "2022-11-21T09:19:58"]
     assert set(ordered[3:]) == {"junk", None}

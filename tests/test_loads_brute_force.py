@@ -132,5 +132,5 @@ def test_request_urls_match_plain_python(spark, name):
         for c in countries
         for i in active
     }
-    got = {tuple(r) for r in indicators.request_urls(spark, folder, base=base).collect()}
+    got = {tuple(r) for r in indicators.request_urls(spark, folder, fx_base=base, indicator_base=base).collect()}
     assert got == expected

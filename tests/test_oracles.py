@@ -6,12 +6,19 @@ import os
 
 import pytest
 
-from fxmart.plans import fx, indicators, quality, transfer
+from fxmart.plans import fx, indicators, quality, trading, transfer
 from fxmart.plans.sql import oracle_queries
 from tests.compare import diff, duckdb_over
 
 # Query functions that have expected-result SQL, by query name.
 JOBS = {
+    "fx_rate_history": fx.fx_rate_history,
+    "fx_indicator_asof": trading.fx_indicator_asof,
+    "fx_checked_publish": quality.fx_checked_publish,
+    "fx_strategy_backtest": trading.fx_strategy_backtest,
+    "mart_integrity_check": quality.mart_integrity_check,
+    "fx_strategy_by_indicator": trading.fx_strategy_by_indicator,
+    "request_urls": indicators.request_urls,
     "stg_exchange_rate": fx.stg_exchange_rate,
     "fct_usd_avg": fx.fct_usd_avg,
     "dim_countries": fx.dim_countries,

@@ -75,7 +75,7 @@ def test_refresh_reads_the_warehouse_table(spark, tiny):
     wh = Warehouse(spark)
     fx.create_fx_raw(wh, seed=TableFolder(spark, tiny).read("exchange_rate_raw"))
     row = spark.createDataFrame([("New Land", "NWL", "1.5", "0", "2024-01-01", "test")], RAW_FX_SCHEMA)
-    wh.append("exchange_rate", row.withColumn(fx.FX_PARTITION, fx.fx_partition_value()))
+    wh.append("exchange_rate", row)
     assert fx.fx_marts_refresh(spark, tiny, warehouse=wh).where("country_name = 'New Land'").count() == 1
 
 
