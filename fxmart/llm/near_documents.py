@@ -24,6 +24,8 @@ from fxmart.llm.shingles import MIX_A, MIX_B, blocks, mixed, run_hashes, word_ha
 #: With ten sketches of two shingles, 1 pair in 25,000 of similarity 0.8 shares none.
 SKETCHES = 10
 TOP = np.uint64(2**64 - 1)
+#: Another round of heads is worth its comparisons if the last one linked at least this share of them.
+WORTHWHILE = 0.1
 
 
 def labelled_shingles(words: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,6 +93,7 @@ def similar(pairs: DataFrame, texts: DataFrame, least: float, length: int) -> Da
 
     Each end fetches its texts by itself, so that few pairs do not move the
     whole corpus, and the texts of a pair meet under the pair as their key.
+    Texts grow with the corpus, so they are never broadcast.
     """
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,17 +106,17 @@ def similar(pairs: DataFrame, texts: DataFrame, least: float, length: int) -> Da
                 good = [aligned_similarity(x, y, least) >= least for x, y in zip(*sides, strict=True)]
                 yield part.loc[good, ["a", "b"]]
 
-    side = lambda end: pairs.join(texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")), end)
-    return side("a").join(side("b"), ["a", "b"]).select("a", "b", "text_a", "text_b").mapInPandas(verify, "a long, b long")
+    side = lambda end: pairs.join(texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}")).hint("merge"), end)
+    return side("a").join(side("b").hint("merge"), ["a", "b"]).select("a", "b", "text_a", "text_b").mapInPandas(verify, "a long, b long")
 
 
-def remaining_pairs(texts: DataFrame, least: float, length: int) -> DataFrame:
-    """All pairs (``a``, ``b``) from different groups that can have a similarity of ``least``.
+def leading_shingles(texts: DataFrame, least: float, length: int) -> DataFrame:
+    """The shingles by which texts (``id``, ``text``) can meet: ``id``, ``size``, ``shingle`` and its place ``at``.
 
-    ``texts`` has ``id``, ``group`` and ``text``.  With the shingles of each
-    text in one common order, the rarest first, a similar pair shares one
-    before either text has passed over more than it can lack.  So texts that
-    have only a frequent template in common do not meet, and no pair is lost.
+    With the shingles of each text in one common order, the rarest first, a
+    pair of similarity ``least`` shares one before either text has passed over
+    more than it can lack.  So texts that have only a frequent template in
+    common do not meet, and no pair is lost.
     """
 
     def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,16 +130,29 @@ def remaining_pairs(texts: DataFrame, least: float, length: int) -> DataFrame:
     # Shingles of one text only come first; they match nothing and are counted, not listed.
     placed = F.transform("found", lambda s, i: F.struct(s["shingle"].alias("shingle"), (F.col("size") - F.size("found") + i).alias("at")))
     leading = F.filter(placed, lambda s: s["at"] <= (1 - least) * F.col("size") + 1e-6)
-    keys = ranked.select("id", "size", F.explode(leading).alias("key")).select("id", "size", "key.*").join(texts.select("id", "group"), "id")
-    keys = written(keys, "leading-shingles")
-    shares = keys.groupBy("shingle", "group").count().groupBy("shingle").agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
-    keys = written(keys.join(shares.where("groups > 1"), "shingle").withColumn("other", F.col("group") != F.col("main")).drop("main", "groups"), "leading-shingles")
-    # The shorter text of a pair lacks less; of two groups, one is not the main group of the shingle.
-    short = keys.where(F.col("at") <= (1 - least) / (1 + least) * F.col("size") + 1e-6)
-    renamed = lambda rows: rows.select("shingle", *(F.col(c).alias(f"{c}_2") for c in ("id", "size", "group", "at")))
-    met = short.where("other").join(renamed(keys), "shingle").union(short.where("not other").join(renamed(keys.where("other")), "shingle"))
+    return ranked.select("id", "size", F.explode(leading).alias("key")).select("id", "size", "key.*")
+
+
+def pairs_between_groups(keys: DataFrame, least: float, every: bool) -> DataFrame:
+    """Pairs (``a``, ``b``) from different groups that share a leading shingle and can reach ``least``.
+
+    ``keys`` are leading shingles with the ``group`` of their text.  Without
+    ``every``, each shingle gives one pair for each group but the largest: so
+    large groups that belong together are linked by a few comparisons.
+    """
+    shares = keys.groupBy("shingle", "group").agg(F.count("*").alias("n"), F.min(F.struct("at", "id", "size")).alias("first"))
+    tops = shares.groupBy("shingle").agg(F.max(F.struct("n", "group", "first")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
+    second = lambda rows, *more: rows.select("shingle", *more, *(F.col(c).alias(f"{c}_2") for c in ("id", "size", "group", "at")))
+    if every:
+        marked = written(keys.join(tops, "shingle").select(*keys.columns, (F.col("group") != F.col("top.group")).alias("other")), "leading-shingles")
+        # The shorter text of a pair lacks less; of two groups, one is not the main group of the shingle.
+        short = marked.where(F.col("at") <= (1 - least) / (1 + least) * F.col("size") + 1e-6)
+        met = short.where("other").join(second(marked), "shingle").union(short.where("not other").join(second(marked.where("other")), "shingle")).where("size <= size_2")
+    else:
+        heads = tops.select("shingle", F.col("top.group").alias("group_2"), F.col("top.first.id").alias("id_2"), F.col("top.first.size").alias("size_2"), F.col("top.first.at").alias("at_2"))
+        met = shares.select("shingle", "group", "first.*").join(heads, "shingle")
     enough = F.least(F.col("size") - F.col("at"), F.col("size_2") - F.col("at_2")) >= least / (1 + least) * (F.col("size") + F.col("size_2")) - 1e-6
-    return met.where("group <> group_2 and size <= size_2").where(enough).select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
+    return met.where("group <> group_2").where(enough).select(F.least("id", "id_2").alias("a"), F.greatest("id", "id_2").alias("b")).distinct()
 
 
 def near_duplicate_documents(documents: DataFrame, least: float = 0.8, length: int = 5) -> DataFrame:
@@ -152,9 +168,11 @@ def near_duplicate_documents(documents: DataFrame, least: float = 0.8, length: i
     In each bucket of a shared sketch, the documents are compared with one of
     them, the one whose sketches are the most common: an original rather than
     a copy with changes of its own.  Documents without a link by then elect
-    the next one among themselves, until a round finds no new link.  So a group
-    of any size takes linear work, not all its pairs.  Buckets that then still
-    hold documents of different groups are finished by ``remaining_pairs``.
+    the next one among themselves, as long as a fair share of the comparisons
+    finds a link.  So a group of any size takes linear work, not all its pairs.
+    Buckets of three or more documents that then still hold different groups
+    are finished by the rarest shingles of their texts, first with few pairs
+    between each two groups, then with all that are left.
     """
     texts = documents.select("doc_id", "text")
 
@@ -188,7 +206,7 @@ def near_duplicate_documents(documents: DataFrame, least: float = 0.8, length: i
         pairs = written(met.select(F.least("head", "id").alias("a"), F.greatest("head", "id").alias("b")).distinct(), "near-pairs")
         fresh = written(similar(pairs, open_texts, least, length), "near-links")
         links = fresh if links is None else links.union(fresh)
-        if fresh.isEmpty():
+        if fresh.count() <= WORTHWHILE * pairs.count():
             break
         tied = fresh.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         rest = written(met.join(tied, "id", "left_anti").select("sketch", "id", "common"), "sketch-buckets")
@@ -200,9 +218,18 @@ def near_duplicate_documents(documents: DataFrame, least: float = 0.8, length: i
     mixed_ids = written(labelled.join(unfinished, "sketch").select("id", "group").distinct(), "unfinished-ids")
     if not mixed_ids.isEmpty():
         mixed_texts = written(texts.withColumnRenamed("doc_id", "id").join(mixed_ids, "id"), "unfinished-texts")
-        pairs = written(remaining_pairs(mixed_texts, least, length), "near-pairs")
-        fresh = written(similar(pairs, mixed_texts.select(F.col("id").alias("doc_id"), "text"), least, length), "near-links")
-        groups = connected_components(links.union(fresh))
+        found_texts = mixed_texts.select(F.col("id").alias("doc_id"), "text")
+        keys = written(leading_shingles(mixed_texts, least, length), "leading-shingles")
+        every = False
+        while True:
+            current = mixed_ids.select("id").join(groups, "id", "left").select("id", F.coalesce("component", "id").alias("group"))
+            pairs = written(pairs_between_groups(keys.join(current, "id"), least, every), "near-pairs")
+            fresh = written(similar(pairs, found_texts, least, length), "near-links")
+            links = links.union(fresh)
+            groups = connected_components(links)
+            if every:
+                break
+            every = fresh.count() <= WORTHWHILE * pairs.count()
     classes = distinct.select(*content, "id").join(groups, "id", "left").select(*content, F.coalesce("component", "id").alias("class_id"))
     with_words = summary.where("n_words > 0").join(classes, content).select("doc_id", "class_id")
     wordless = summary.where("n_words = 0").select("doc_id", F.col("doc_id").alias("class_id"))
