@@ -122,8 +122,9 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (5, 2, 1),
     """
     sizes = written(sized(documents), "sizes")
     targets = written(source_targets(sizes, weights, most), "targets")
-    pieces = mixed_pieces(sizes, targets, block_words).select(F.col("doc_id").alias("_taken"), F.col("start").alias("_start"), F.col("words").alias("_words"))
+    pieces = mixed_pieces(sizes, targets, block_words).select("doc_id", F.struct("start", "words").alias("piece"))
+    whole = documents.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"))
     size = word_count(F.col("text"))
-    text = F.when(F.col("_words") == size, F.col("text")).otherwise(piece_text(F.col("text"), F.col("_start"), F.col("_words")))
-    rows = documents.join(pieces, F.col("doc_id") == F.col("_taken"))
-    return rows.select(*(text.alias(c) if c == "text" else F.col(f"`{c}`") for c in documents.columns))
+    text = F.when(F.col("piece.words") == size, F.col("text")).otherwise(piece_text(F.col("text"), F.col("piece.start"), F.col("piece.words")))
+    rows = whole.join(pieces, "doc_id")
+    return rows.select(*(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns))

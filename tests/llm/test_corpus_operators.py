@@ -239,3 +239,33 @@ def test_pipeline_drops_what_counts_as_toxic(spark, tiny, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "model_of", lambda *_: None)
     monkeypatch.setattr(corpus_pipeline, "toxicity_scores", lambda *_: scores)
     assert [r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs(spark, ["a", "b", "c", "d"]), tiny).collect()] == [0]
+
+
+def test_packing_costs_no_more_than_any_single_length():
+    draw = random.Random(3)
+    for low, high in ((520, 700), (1, 400), (900, 5000), (2000, 2100), (1, 8192)):
+        sizes = np.array([draw.randint(low, high) for _ in range(800)])
+        bins, _, length = packing.pack(sizes)
+        total = sum(map(packing.training_cost, length.tolist()))
+        assert (np.bincount(bins, sizes) <= length).all()
+        for single in (n for n in packing.LENGTHS if n >= high):
+            alone = packing.pack(sizes, (single,))[2]
+            assert total <= len(alone) * packing.training_cost(single)
+
+
+def test_mixed_and_packed_texts_can_be_traced(spark):
+    texts = [f"d{i} " + prose(i, 30 + 700 * (i % 6)) for i in range(40)]
+    rows = [(i, t, f"s{i % 3}", 1, 2) for i, t in enumerate(texts)] + [(90, None, None, 1, 2), (91, "", "s1", 1, 2)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, _words int, piece int")
+    mix = near_documents.written(mixing.mixed_documents(table), "mix")
+    assert mix.columns == table.columns
+    pieces = [(r["doc_id"], r["text"]) for r in mix.collect()]
+    assert all(" ".join(t.split()) in " ".join(texts[i].split()) for i, t in pieces)
+    packed = corpus_pipeline.pack_sequences(spark, mix, "").collect()
+    sequences = {}
+    for r in sorted(packed, key=lambda r: (r["sequence"], r["offset"])):
+        words = sequences.setdefault(r["sequence"], [])
+        assert len(words) == r["offset"] and len(r["text"].split()) == r["words"]
+        words += r["text"].split()
+        assert len(words) <= r["length"]
+    assert Counter(w for words in sequences.values() for w in words) == Counter(w for _, t in pieces for w in t.split())
