@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fxmart.llm.common import table, written
 from fxmart.llm.mixing import mixed_documents
 from fxmart.llm.near_documents import near_duplicate_documents
-from fxmart.llm.packing import packed_documents
+from fxmart.llm.packing import packed_texts
 from fxmart.llm.repeated_lines import without_repeated_lines
 from fxmart.llm.toxicity import TOXIC_FROM, model_of, toxicity_scores
 
@@ -46,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places of all documents in training sequences."""
-    return packed_documents(docs)
+    """Training sequences: the place and the text of every piece of a document."""
+    return packed_texts(docs)
 
 
 STAGES = [
