@@ -237,7 +237,7 @@ def personal_spans(documents: DataFrame, field: Field | None = None) -> DataFram
             for text in batch["text"]:
                 spans = strict_spans(text) if text else []
                 strict.append(named(spans))
-                full.append(named(sorted(spans + field.added(text, spans))) if spans else [])
+                full.append(named(sorted(spans + field.added(text, spans))) if text else [])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "strict": strict, "spans": full})
 
     spans = "array<struct<kind: string, start: int, end: int>>"
