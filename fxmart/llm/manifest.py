@@ -148,7 +148,8 @@ def checked_manifest(documents: DataFrame, altered: Column) -> DataFrame:
     )
     top_hash = F.lit(root.first()["hash"]).cast("binary")
     proof = F.array_join(F.transform("steps", lambda s: hex_text(s["siblings"])), "")
-    return leaves.join(paths, ["tree", "at"]).join(subroots.withColumnRenamed("hash", "subroot"), "tree").select(
+    # Leaves grow with the dataset, so they are never broadcast.
+    return leaves.hint("merge").join(paths, ["tree", "at"]).join(subroots.withColumnRenamed("hash", "subroot"), "tree").select(
         "doc_id", hex_text(F.col("hash")).alias("leaf"), hex_text(F.col("subroot")).alias("subroot"), hex_text(top_hash).alias("root"),
         proof.alias("proof"), hex_text(F.col("folded")).alias("folded_root"), (F.col("folded") == top_hash).alias("verified"),
     )
