@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxmart.functions.parsing import strftime_shape
@@ -212,3 +212,20 @@ def check_accepted_values(stg: DataFrame, accepted: DataFrame, columns: Sequence
 def check_date_format(stg: DataFrame, column: str = "date", fmt: str = "%Y-%m-%d") -> DataFrame:
     """Staged date texts whose shape does not match ``fmt``, repeats kept."""
     return stg.where(date_format_violation(F.col(column), fmt)).select(F.col(column).alias("date_column"))
+
+
+def suspect_rates(stg_fx: DataFrame, factor: int = 2) -> DataFrame:
+    """Rates more than ``factor`` times above or below the median of their currency and year.
+
+    Rows are counted by date and rate first.  So the median, weighted by these
+    counts, is that of all rows, while a hot currency's window holds only its
+    distinct rates.  Years with a median of 0 or less are not judged.
+    """
+    group = ["country_currency_code", "year"]
+    known = stg_fx.where("country_currency_code is not null and exchange_rate is not null and year is not null")
+    counts = known.groupBy(*group, "date", "exchange_rate").agg(F.count("*").alias("row_count"))
+    typical = F.percentile("exchange_rate", F.lit(0.5), F.col("row_count")).over(Window.partitionBy(*group)).cast("decimal(9,4)")
+    rate, middle = F.col("exchange_rate"), F.col("typical_rate")
+    return counts.withColumn("typical_rate", typical).where((middle > 0) & ((rate > middle * factor) | (rate * factor < middle))).select(
+        "country_currency_code", "date", "exchange_rate", "typical_rate", "row_count"
+    )

@@ -28,29 +28,33 @@ def monthly_rates(stg_fx: DataFrame) -> DataFrame:
     )
 
 
+def before(col: str, months: int) -> Column:
+    """The country's value of exactly so many calendar months earlier."""
+    return F.first(col).over(Window.partitionBy("country_code").orderBy("at").rangeBetween(-months, -months))
+
+
+def gain(total: str, n: str, total1: str, n1: str) -> Column:
+    """Logarithmic gain of a currency since the month before; rates are units per dollar, so it gains when they fall."""
+    return F.ln((F.col(total1).cast("double") / F.col(n1)) / (F.col(total).cast("double") / F.col(n)))
+
+
 def strategy_returns(monthly: DataFrame) -> DataFrame:
     """Yearly return of following the trend of each country's currency, beside that of holding it.
 
-    Rates are units per dollar, so a currency gains when its rate falls.  The
-    position follows the change between the two months before; means are
+    The position follows the change between the two months before; means are
     compared exactly, by cross-multiplying totals and counts.  A month counts
     when it and the two calendar months before it have a positive rate.
     """
-
-    def before(col: str, months: int) -> Column:
-        return F.first(col).over(Window.partitionBy("country_code").orderBy("at").rangeBetween(-months, -months))
-
     rates = monthly.where("total > 0").select(
         "country_code", "at", "total", "n", *(before(c, k).alias(f"{c}{k}") for k in (1, 2) for c in ("total", "n"))
     ).where("n1 is not null and n2 is not null")
     later, earlier = F.col("total1") * F.col("n2"), F.col("total2") * F.col("n1")
     position = F.when(later < earlier, 1).when(later > earlier, -1).otherwise(0)
-    mean = lambda k: F.col(f"total{k}").cast("double") / F.col(f"n{k}")
-    gain = F.ln(mean(1) / mean(""))
+    gained = gain("total", "n", "total1", "n1")
     # Adding zero turns a negative zero into a plain one.
     rounded = lambda x: F.round(F.sum(x), 9) + F.lit(0.0)
     return rates.groupBy("country_code", F.floor(F.col("at") / 12).cast("int").alias("year")).agg(
-        F.count("*").alias("months"), rounded(gain).alias("hold_return"), rounded(gain * position).alias("strategy_return")
+        F.count("*").alias("months"), rounded(gained).alias("hold_return"), rounded(gained * position).alias("strategy_return")
     )
 
 
@@ -65,6 +69,48 @@ def returns_by_indicator(returns: DataFrame, growth: DataFrame) -> DataFrame:
     )
 
 
+def comovement(monthly: DataFrame) -> DataFrame:
+    """Correlation of the monthly gains of every two countries over the months in which both have one.
+
+    The gains of a month, one for each country, meet inside that month's row,
+    so the raw rows are read once and a month gives at most the square of the
+    number of countries.  Gains that differ by less than rounding errors count
+    as constant, and then there is no correlation.
+    """
+    rates = monthly.where("total > 0").withColumn("total1", before("total", 1)).withColumn("n1", before("n", 1)).where("n1 is not null")
+    months = rates.groupBy("at").agg(F.collect_list(F.struct("country_code", gain("total", "n", "total1", "n1").alias("gain"))).alias("all"))
+    pairs = months.select("all", F.explode("all").alias("a")).select(
+        "a", F.explode(F.filter("all", lambda b: b["country_code"] > F.col("a.country_code"))).alias("b")
+    )
+    varies = [F.max(f"{side}.gain") - F.min(f"{side}.gain") > 1e-12 for side in "ab"]
+    correlation = F.covar_pop("a.gain", "b.gain") / (F.stddev_pop("a.gain") * F.stddev_pop("b.gain"))
+    return pairs.groupBy(F.col("a.country_code").alias("country_a"), F.col("b.country_code").alias("country_b")).agg(
+        F.count("*").alias("n_months"),
+        F.when((F.count("*") >= 3) & varies[0] & varies[1], correlation).alias("correlation"),
+    )
+
+
+def returns_on_signals(returns: DataFrame, growth: DataFrame, delay: int = 2) -> DataFrame:
+    """Yearly return of buying the currencies where an indicator grew more than in the median country, and selling the others.
+
+    The growth is that of ``delay`` years before, which is known when the year
+    begins.  It is rounded, so that the unit of an indicator makes no
+    difference.  A country at the median is left out.  Windows hold one row
+    per country.
+    """
+    signals = growth.where("growth_pct is not null").select("country_code", "indicator_code", F.col("year").alias("grown"), F.round("growth_pct", 6).alias("signal"))
+    held = returns.select("country_code", "year", (F.col("year") - delay).alias("grown"), F.col("hold_return").cast("decimal(18,9)").alias("r"))
+    group = ["indicator_code", "year"]
+    ranked = held.join(signals, ["country_code", "grown"]).withColumn("middle", F.median("signal").over(Window.partitionBy(*group)))
+    above, below = F.col("signal") > F.col("middle"), F.col("signal") < F.col("middle")
+    total = lambda side: F.sum(F.when(side, F.col("r"))).cast("decimal(20,9)")
+    sums = ranked.groupBy(*group).agg(F.count_if(above).alias("bought"), F.count_if(below).alias("sold"), total(above).alias("up"), total(below).alias("down"))
+    # One exact fraction, so that the result is rounded once.
+    n = {side: F.col(side).cast("decimal(5,0)") for side in ("bought", "sold")}
+    difference = (F.col("up") * n["sold"] - F.col("down") * n["bought"]).cast("decimal(26,9)") / (n["bought"] * n["sold"]).cast("decimal(10,0)")
+    return sums.where("bought > 0 and sold > 0").select(*group, "bought", "sold", F.round(difference, 9).cast("double").alias("strategy_return"))
+
+
 def indicators_as_of(monthly: DataFrame, indicator_raw: DataFrame) -> DataFrame:
     """Each country's monthly rate with the indicator values that were known when the month began.
 

@@ -220,6 +220,31 @@ def keyed_upsert(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
     return fx_raw(wh)
 
 
+def fx_batch_restatement(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the incoming batches, bring the yearly-average mart up to date and return the averages that changed.
+
+    Sums of rates are taken once for each partition of the raw table.  After
+    the merge only the partitions that the batches touch are summed again, and
+    the averages follow from the sums.
+    """
+    t = TableFolder(spark, source_dir)
+    wh = warehouse or Warehouse(spark)
+    lookup = t.lookup("currency_lookup")
+    part, value = FX_PARTITION
+
+    def sums(raw: DataFrame) -> DataFrame:
+        stg = staging.stg_exchange_rate(raw.withColumn(part, F.expr(value)), lookup, keep=(part,))
+        return marts.exact_sums(stg, [part, "country_code", "year"], "exchange_rate")
+
+    earlier = wh.materialize(sums(current_fx_raw(wh, t)), "rate_sums")
+    keyed_upsert(spark, source_dir, wh)
+    touched = F.col(part).isin([r[0] for r in t.read("fx_batch_rows").select(F.expr(value)).distinct().collect()])
+    later = earlier.where(~touched).unionByName(sums(wh.raw("exchange_rate").where(touched)))
+    averages = wh.materialize(marts.compared_means(earlier, later, ["country_code", "year"]), "averages")
+    wh.overwrite_mart("fct_usd_avg", averages.select("country_code", F.col("new_avg").alias("avg_usd_exchange_rate"), "year"))
+    return averages.where("is_new or not (old_avg <=> new_avg)")
+
+
 def _payload_batches(t: TableFolder) -> DataFrame:
     return flatten.fx_rates_explode(
         t.read("fx_payloads"), t.lookup("currency_lookup"), keep=("payload_id", "fetched_at")

@@ -72,6 +72,11 @@ def fx_checked_publish(spark: SparkSession, source_dir: str, warehouse: Warehous
     return means.select("country_code", "year", "avg_usd_exchange_rate", "rows_used")
 
 
+def fx_suspect_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rates of the wrong magnitude for their currency and year, which the declared checks let pass."""
+    return quality.suspect_rates(_stg(TableFolder(spark, source_dir)))
+
+
 def mart_integrity_check(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Seven checks on how the four marts fit together: unique keys, and dimension rows for all facts.
 

@@ -26,6 +26,16 @@ def fx_strategy_by_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
     return trading.returns_by_indicator(fx_strategy_backtest(spark, source_dir), _growth(TableFolder(spark, source_dir)))
 
 
+def fx_indicator_strategy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly return of trading on the growth of each indicator two years before."""
+    return trading.returns_on_signals(fx_strategy_backtest(spark, source_dir), _growth(TableFolder(spark, source_dir)))
+
+
+def fx_comovement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How closely the currencies of every two countries move together, month by month."""
+    return trading.comovement(trading.monthly_rates(_staged(TableFolder(spark, source_dir))))
+
+
 def fx_indicator_asof(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly rates with the indicator values that were already known then."""
     t = TableFolder(spark, source_dir)

@@ -12,6 +12,10 @@ from tests.compare import diff, duckdb_over
 
 # Query functions that have expected-result SQL, by query name.
 JOBS = {
+    "fx_batch_restatement": fx.fx_batch_restatement,
+    "fx_indicator_strategy": trading.fx_indicator_strategy,
+    "fx_comovement": trading.fx_comovement,
+    "fx_suspect_rates": quality.fx_suspect_rates,
     "fx_rate_history": fx.fx_rate_history,
     "fx_indicator_asof": trading.fx_indicator_asof,
     "fx_checked_publish": quality.fx_checked_publish,

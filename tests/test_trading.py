@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fxmart.operators import history, quality, trading
+from fxmart.operators import history, marts, quality, staging, trading
 from fxmart.operators.reports import currency_cross_rates
 from fxmart.operators.series import indicator_dedup_latest
 from fxmart.plans import fx
@@ -44,6 +44,48 @@ def test_strategy_follows_the_trend_of_two_calendar_months(spark):
     assert found == {("AAA", 2020): (4, ln2, 0.0)}
 
 
+def test_currencies_that_move_together_and_apart(spark):
+    rates = {"AAA": "1 2 1 2 4", "BBB": "4 2 4 2 1", "CCC": "3 3 3 3 3", "DDD": "1 2 1"}
+    rows = [(c, 2020 + (m > 1), 11 + m if m < 2 else m - 1, r) for c, all_rates in rates.items() for m, r in enumerate(all_rates.split())]
+    found = {(r["country_a"], r["country_b"]): (r["n_months"], r["correlation"]) for r in trading.comovement(monthly(spark, rows)).collect()}
+    # Four gains each, two of the last country; a currency that never moves has no correlation.
+    assert {pair: n for pair, (n, _) in found.items()} == {(a, b): 2 if b == "DDD" else 4 for a in rates for b in rates if a < b}
+    assert found.pop(("AAA", "BBB"))[1] == pytest.approx(-1)
+    assert {r for _, r in found.values()} == {None}
+
+
+def test_indicator_strategy_buys_above_the_median_and_sells_below(spark):
+    returns = spark.createDataFrame([(c, 2020, r) for c, r in zip("ABCDEF", (0.1, 0.3, 0.5, 0.7, 0.9, 5.0), strict=True)], "country_code string, year int, hold_return double")
+    grown = [("A", "X", 2018, 4.0), ("B", "X", 2018, 3.0), ("C", "X", 2018, 2.0), ("D", "X", 2018, 2.0000000001), ("E", "X", 2018, -1.0), ("F", "X", 2018, None),
+             ("A", "X", 2019, 9.0), ("A", "Y", 2018, 1.0), ("B", "Y", 2018, 1.0), ("A", "Z", 2147483647, 1.0)]
+    growth = spark.createDataFrame(grown, "country_code string, indicator_code string, year int, growth_pct double")
+    # The median is 2; C and D stand at it. Bought: A and B, 0.2 on average; sold: E.
+    assert [tuple(r) for r in trading.returns_on_signals(returns, growth).collect()] == [("X", 2020, 2, 1, -0.7)]
+
+
+def test_suspect_rates_stand_far_from_the_median_of_all_rows(spark):
+    rows = [("AAA", 2020, "2020-01-01", "1")] * 3 + [("AAA", 2020, "2020-02-01", r) for r in ("2", "2.002", "2.002", "0.5", "0.499")]
+    rows += [("AAA", 2021, "2021-01-01", "9"), ("BBB", 2020, "2020-01-01", "-1"), ("BBB", 2020, "2020-01-01", "7"), ("BBB", 2020, "2020-01-01", "-1"), (None, 2020, "2020-01-01", "1")]
+    rows += [("CCC", 2020, "2020-01-01", r) for r in ("1", "1.001", "0.1", "50")]
+    table = spark.createDataFrame([(c, y, d, Decimal(r)) for c, y, d, r in rows], "country_currency_code string, year int, date string, exchange_rate decimal(8,3)")
+    found = {tuple(map(str, r)) for r in quality.suspect_rates(table).collect()}
+    assert found == {
+        ("AAA", "2020-02-01", "2.002", "1.0000", "2"), ("AAA", "2020-02-01", "0.499", "1.0000", "1"),
+        ("CCC", "2020-01-01", "0.100", "1.0005", "1"), ("CCC", "2020-01-01", "50.000", "1.0005", "1"),
+    }
+
+
+def test_restatement_brings_the_mart_up_to_date(spark, odd):
+    wh = Warehouse(spark)
+    before = bag(spark_rows(fx.fct_usd_avg(spark, odd)))
+    changed = fx.fx_batch_restatement(spark, odd, warehouse=wh).collect()
+    after = bag(spark_rows(wh.mart("fct_usd_avg")))
+    lookup = TableFolder(spark, odd).lookup("currency_lookup")
+    assert after == bag(spark_rows(marts.fct_usd_avg(staging.stg_exchange_rate(fx.fx_raw(wh), lookup))))
+    assert after - before == bag([(r["country_code"], r["new_avg"], r["year"]) for r in changed])
+    assert before - after == bag([(r["country_code"], r["old_avg"], r["year"]) for r in changed if not r["is_new"]])
+
+
 def test_indicators_count_from_the_month_after_their_retrieval(spark):
     rates = monthly(spark, [("AAA", 2020, m, str(m)) for m in range(1, 7)])
     seen = lambda year, value, at, country="AAA": (country, "A", "IND", "I", year, value, at)
