@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fxmart.llm.common import WORD, table, word_count, written
 
-#: Multiplier of the index permutations: a prime above any number of blocks, hence coprime to it.
-PRIME = 999_999_999_999_999_989
+#: Rounds of the index permutations.
+ROUNDS = 48
 #: Documents of a source are laid end to end in chunks of about so many, so that no task orders a whole source.
 CHUNK_ROWS = 10_000
 
@@ -55,6 +55,22 @@ def block_pieces(sizes: DataFrame, block_words: int) -> DataFrame:
     )
 
 
+def permuted(index: Column, keys: Column, size: Column) -> Column:
+    """A pseudorandom permutation of the numbers from 0 to ``size`` - 1, told by an array of random ``keys``.
+
+    Each key pairs the numbers up, those of a pair adding up to it modulo
+    ``size``, and one random bit a pair says whether its two swap places.  So
+    every round is a permutation for any size, and each index is mapped by
+    itself, without a sort of all.
+    """
+
+    def swap_or_not(at: Column, key: Column) -> Column:
+        partner = F.pmod(F.pmod(key, size) - at, size)
+        return F.when(F.xxhash64(key, F.greatest(at, partner)) % 2 == 0, at).otherwise(partner)
+
+    return F.aggregate(keys, index, swap_or_not)
+
+
 def drawn_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) -> DataFrame:
     """Slots of the mix: ``source_key``, ``shard`` and the ``block`` that fills the slot.
 
@@ -67,18 +83,17 @@ def drawn_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: in
     slots = F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long")
     counts = targets.where("source_size > 0").withColumn("blocks", blocks).withColumn("slots", slots)
     shards = F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / shard_slots))
-    runs = counts.withColumn("shards", shards).where("slots > 0").withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / 10_000))))
+    keys = F.transform(F.sequence(F.lit(1), F.lit(ROUNDS)), lambda r: F.xxhash64(F.lit(seed), F.col("source_key"), r))
+    drawing = counts.withColumn("shards", shards).withColumn("keys", keys).where("slots > 0")
+    runs = drawing.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / 10_000))))
     each = runs.repartition("source_key", "run").withColumn(
         "slot", F.explode(F.sequence(F.col("run") * 10_000, F.least(F.col("slots"), (F.col("run") + 1) * 10_000) - 1))
     )
-    wide = lambda c: c.cast("decimal(18,0)")
-    shift = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.col("blocks"))
-    index = (wide(F.col("slot") % F.col("blocks")) * wide(F.lit(PRIME)) + wide(shift)) % wide(F.col("blocks"))
     return each.select(
         "source_key",
         F.pmod(F.xxhash64(F.lit(seed), "source_key", "slot"), F.col("shards")).alias("shard"),
         "slot",
-        index.cast("long").alias("block"),
+        permuted(F.col("slot") % F.col("blocks"), F.col("keys"), F.col("blocks")).alias("block"),
     )
 
 
@@ -89,9 +104,13 @@ def sized(documents: DataFrame) -> DataFrame:
 
 
 def mixed_pieces(sizes: DataFrame, targets: DataFrame, block_words: int = 128, shard_slots: int = 8192, seed: int = 1) -> DataFrame:
-    """The mix as pieces of documents: ``shard``, ``slot``, ``doc_id``, ``start`` (word) and ``words``."""
+    """The mix as pieces of documents: ``shard``, ``slot``, ``doc_id``, ``start`` (word) and ``words``.
+
+    Slots come from the few rows of ``targets`` but grow with the corpus, which
+    the planner cannot know; hence the hint against broadcasting them.
+    """
     slots = drawn_slots(targets, block_words, shard_slots, seed)
-    return slots.join(block_pieces(sizes, block_words), ["source_key", "block"]).select("shard", "source_key", "slot", "doc_id", "start", "words")
+    return slots.join(block_pieces(sizes, block_words).hint("merge"), ["source_key", "block"]).select("shard", "source_key", "slot", "doc_id", "start", "words")
 
 
 def mixture_report(spark: SparkSession, folder: str) -> DataFrame:

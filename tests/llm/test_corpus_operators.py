@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -253,6 +254,21 @@ def test_packing_costs_no_more_than_any_single_length():
             assert total <= len(alone) * packing.training_cost(single)
 
 
+def test_blocks_are_drawn_in_a_random_order_of_their_own(spark):
+    sizes = [1, 2, 3, 56, 62, 90, 1000]
+    targets = spark.createDataFrame([(f"={n}{twin}", n * 10, n * 20.0) for n in sizes for twin in "ab"], "source_key string, source_size long, target double")
+    drawn = {}
+    for r in mixing.drawn_slots(targets, block_words=10, shard_slots=100, seed=3).orderBy("slot").collect():
+        drawn.setdefault(r["source_key"], []).append(r["block"])
+    for n in sizes:
+        a, b = drawn[f"={n}a"], drawn[f"={n}b"]
+        # Every block comes once before any comes again.
+        assert sorted(a[:n]) == sorted(a[n:]) == sorted(b[:n]) == list(range(n))
+        if n > 50:
+            steps = Counter((y - x) % n for x, y in itertools.pairwise(a[:n]))
+            assert a != b and max(steps.values()) < 8
+
+
 def test_mixed_and_packed_texts_can_be_traced(spark):
     texts = [f"d{i} " + prose(i, 30 + 700 * (i % 6)) for i in range(40)]
     rows = [(i, t, f"s{i % 3}", 1, 2) for i, t in enumerate(texts)] + [(90, None, None, 1, 2), (91, "", "s1", 1, 2)]
