@@ -86,7 +86,9 @@ def drawn_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: in
     keys = F.transform(F.sequence(F.lit(1), F.lit(ROUNDS)), lambda r: F.xxhash64(F.lit(seed), F.col("source_key"), r))
     drawing = counts.withColumn("shards", shards).withColumn("keys", keys).where("slots > 0")
     runs = drawing.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / 10_000))))
-    each = runs.repartition("source_key", "run").withColumn(
+    # Few rows that become many: with a number of partitions of their own, they are not put into one task.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = runs.repartition(tasks, "source_key", "run").withColumn(
         "slot", F.explode(F.sequence(F.col("run") * 10_000, F.least(F.col("slots"), (F.col("run") + 1) * 10_000) - 1))
     )
     return each.select(
