@@ -19,21 +19,21 @@ FANOUT = 3
 #: Number of the tree over the roots of all sources.
 TOP = -1
 
-#: The lowest levels hold most of the nodes.  They are climbed by themselves, so that the other steps need not read them again.
-LOW_LEVELS = 3
+#: Levels climbed by one recursive query.  Every step of it reads all its levels, and the lowest ones hold most of the nodes.
+FLIGHT = 3
 
 CLIMB = """
 WITH RECURSIVE climb (tree, leaf_at, node_tree, node_level, node_at, step, siblings, folded) AS (
     SELECT tree, leaf_at, node_tree, node_level, node_at, step, X'', folded FROM {start}
     UNION ALL
     SELECT {hint} c.tree, c.leaf_at, r.parent_tree, r.parent_level, r.parent_at, c.step + 1,
-           concat(left(r.hashes, 32 * (c.node_at % {fanout})), substring(r.hashes, 32 * (c.node_at % {fanout}) + 33)),
+           concat(c.siblings, left(r.hashes, 32 * (c.node_at % {fanout})), substring(r.hashes, 32 * (c.node_at % {fanout}) + 33)),
            unhex(sha2(lower(hex(concat(left(r.hashes, 32 * (c.node_at % {fanout})), c.folded,
                                        substring(r.hashes, 32 * (c.node_at % {fanout}) + 33)))), 256))
     FROM climb c JOIN {runs} r
       ON r.tree = c.node_tree AND r.level = c.node_level AND r.at = c.node_at DIV {fanout}
 )
-SELECT * FROM climb
+SELECT * FROM climb WHERE {arrived}
 """
 
 
@@ -139,10 +139,18 @@ def checked_manifest(documents: DataFrame, altered: Column) -> DataFrame:
         "tree", F.col("at").alias("leaf_at"), F.when(alone, TOP).otherwise(F.col("tree")).alias("node_tree"), F.lit(0).alias("node_level"),
         F.when(alone, F.col("tree")).otherwise(F.col("at")).alias("node_at"), F.lit(0).alias("step"), F.coalesce("changed", "hash").alias("folded"),
     )
-    low = climbed(start, list(map(linked, levels[:LOW_LEVELS])), "/*+ MERGE(r) */")
-    arrived = low.where((F.col("node_tree") == TOP) | (F.col("node_level") == LOW_LEVELS))
-    high = climbed(arrived, list(map(linked, (*levels[LOW_LEVELS:], *top_levels))))
-    steps = low.where("step > 0").union(high)
+    flights, waiting, at_top = [], start.where(F.col("node_tree") != TOP), [start.where(F.col("node_tree") == TOP)]
+    for i in range(0, len(levels), FLIGHT):
+        # Few nodes of the higher levels are left, but the lowest grow with the leaves.
+        flights.append(climbed(waiting, list(map(linked, levels[i : i + FLIGHT])), f"node_tree = {TOP} OR node_level = {i + FLIGHT}", "" if i else "/*+ MERGE(r) */"))
+        waiting = flights[-1].where(F.col("node_tree") != TOP)
+        at_top.append(flights[-1].where(F.col("node_tree") == TOP))
+    waiting = reduce(DataFrame.union, (rows.select(*start.columns) for rows in at_top))
+    for i in range(0, len(top_levels), FLIGHT):
+        waiting = climbed(waiting, list(map(linked, top_levels[i : i + FLIGHT])), f"node_level = {min(i + FLIGHT, len(top_levels))}")
+        flights.append(waiting)
+    # A dataset of one leaf has no way to go.
+    steps = reduce(DataFrame.union, flights) if flights else start.withColumn("siblings", F.lit(b""))
     paths = steps.groupBy("tree", F.col("leaf_at").alias("at")).agg(
         F.max_by("folded", "step").alias("folded"), F.sort_array(F.collect_list(F.struct("step", "siblings"))).alias("steps")
     )
@@ -155,19 +163,14 @@ def checked_manifest(documents: DataFrame, altered: Column) -> DataFrame:
     )
 
 
-def climbed(start: DataFrame, levels: list[DataFrame], hint: str = "") -> DataFrame:
-    """Every step from the nodes of ``start`` up through the stored ``levels``, by one recursive query.
-
-    The first rows are those of ``start``, without siblings.
-    """
-    if not levels:
-        return start.withColumn("siblings", F.lit(b"")).select("tree", "leaf_at", "node_tree", "node_level", "node_at", "step", "siblings", "folded")
-    runs = written(reduce(DataFrame.union, levels), "tree-runs")
+def climbed(start: DataFrame, levels: list[DataFrame], arrived: str, hint: str = "") -> DataFrame:
+    """Where the nodes of ``start`` arrive above the stored ``levels``, with the siblings met on the way, by one recursive query."""
+    runs = reduce(DataFrame.union, levels)
     spark = start.sparkSession
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")
     try:
-        return written(spark.sql(CLIMB.replace("{hint}", hint), start=start, runs=runs, fanout=FANOUT), "climb")
+        return written(spark.sql(CLIMB.replace("{hint}", hint).replace("{arrived}", arrived), start=start, runs=runs, fanout=FANOUT), "climb")
     finally:
         spark.conf.set(limit, before)
