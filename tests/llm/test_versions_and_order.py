@@ -81,7 +81,7 @@ def way_up(tree, at, node):
     return siblings, node
 
 
-@pytest.mark.parametrize("sources", [[None, "", "big", "big", "big", "ä", "z"], ["only"], [f"s{i}" for i in range(11)]])
+@pytest.mark.parametrize("sources", [[None, "", "big", "big", "big", "ä", "z"], ["only"], [f"s{i}" for i in range(11)], [f"s{i}" for i in range(30)]])
 def test_manifest_equals_plain_python(spark, sources):
     rows = [(i * 7, t, sources[i % len(sources)], None if i % 5 else "en", i, "other") for i, t in enumerate(ODD * 5)]
     rows.append(rows[4])
