@@ -5,8 +5,9 @@ is added to three of its cells.  Subtracting two sketches cancels what the
 versions share; a cell that then holds a single digest gives it away, and
 taking that digest out of its other cells frees more.  A few cells thus
 recover the differing paragraphs, however many are equal.  Where the
-differences are too many, the digests are dealt to eight sketches, and so on
-until all are recovered.
+differences are too many, the failed sketch tells roughly how many there are,
+and the digests are dealt to as many sketches as that takes, and so on until
+all are recovered.
 """
 
 from __future__ import annotations
@@ -23,13 +24,17 @@ from fxmart.llm.repeated_lines import let
 PART_CELLS = 12
 #: Passes of peeling; a sketch that needs more is retried larger.
 PASSES = 10
-#: A sketch that fails is replaced by so many, one for each value of three bits.
-SPLIT = 8
+#: Paragraphs end at a line feed, or at a blank after a sentence.
+PARAGRAPH_END = r"[ \t\n](?<=\n|[.!?][ \t])"
+#: Differing digests that each sketch of a retry should get; few sketches then fail again.
+LOAD = 13
+#: Most sketches that replace a failed one; those that still hold too much are retried in their turn.
+MOST_PARTS = 64
 
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct digests of a text's paragraphs, which end at a line feed or after a sentence; none for null."""
-    parts = F.filter(F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?])[ \t]"), lambda p: p != "")
+    parts = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
@@ -72,9 +77,9 @@ def whole_hash(text: Column) -> Column:
     return F.hex(F.xxhash64(F.coalesce(text, F.lit(""))))
 
 
-def fingerprint(whole: Column, digests: Column) -> Column:
+def fingerprint(whole: Column, sketch: Column) -> Column:
     """The sketch as text, after the hash of the whole text; so fingerprints are equal for equal texts only."""
-    cells = F.transform(sketch_of(digests), lambda c: F.concat_ws(".", c["n"].cast("string"), F.hex(c["key"]), F.right(F.hex(c["check"]), F.lit(8))))
+    cells = F.transform(sketch, lambda c: F.concat_ws(".", c["n"].cast("string"), F.hex(c["key"]), F.right(F.hex(c["check"]), F.lit(8))))
     return F.concat_ws(":", whole, F.array_join(cells, ","))
 
 
@@ -97,38 +102,60 @@ def peeled(difference: Column, level: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(PASSES)), start, one_pass)
 
 
+def differences(difference: Column) -> Column:
+    """Estimated number of differing digests in a difference of two sketches, from the scatter of its counts."""
+    total = lambda value: F.aggregate(difference, F.lit(0.0), lambda s, c: s + value(c["n"].cast("double"))) / 3
+    return (total(lambda n: n * n) - F.pow(total(lambda n: n), F.lit(2)) / PART_CELLS) * PART_CELLS / (PART_CELLS - 1)
+
+
+def compared(a: Column, b: Column, level: int = 0) -> Column:
+    """How many digests each of two sketches alone has, ``only_a`` and ``only_b``.
+
+    ``parts`` is null if all were recovered, else the number of sketches to retry with.
+    """
+    minus = lambda x, y: cell(x["n"] - y["n"], x["key"].bitwiseXOR(y["key"]), x["check"].bitwiseXOR(y["check"]))
+    filled = lambda c: (c["n"] != 0) | (c["key"] != 0) | (c["check"] != 0)
+    parts = lambda d: F.greatest(F.lit(2), F.least(F.lit(MOST_PARTS), F.ceil(differences(d) / LOAD).cast("int")))
+    return let(F.zip_with(a, b, minus), lambda d: let(peeled(d, level), lambda found: F.struct(
+        F.when(F.exists(found["cells"], filled), parts(d)).alias("parts"), F.size(found["only_a"]).alias("only_a"), F.size(found["only_b"]).alias("only_b")
+    )))
+
+
+def recovered_larger(failed: DataFrame, keys: list[str]) -> DataFrame:
+    """Differing paragraphs of pairs whose single sketches could not be peeled.
+
+    ``failed`` has ``keys``, the digests ``a`` and ``b``, and ``parts``, the
+    number of sketches that they are dealt to, each as large as the first;
+    those that fail are dealt on.  Returns ``keys``, ``only_a`` and ``only_b``.
+    """
+    done, rest, level = [], failed, 0
+    while True:
+        level += 1
+        part = lambda c: F.filter(c, lambda d: F.pmod(F.xxhash64(F.lit(level), d), F.col("parts")) == F.col("part"))
+        dealt = rest.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(*keys, part("a").alias("a"), part("b").alias("b"))
+        found = compared(sketch_of(F.col("a"), level), sketch_of(F.col("b"), level), level)
+        left = lambda c: F.when(F.col("found.parts").isNotNull(), F.col(c)).alias(c)
+        tried = written(dealt.withColumn("found", found).select(*keys, "found.*", left("a"), left("b")), "peeled-sketches")
+        done.append(tried.where("parts is null").select(*keys, "only_a", "only_b"))
+        rest = tried.where("parts is not null").select(*keys, "a", "b", "parts")
+        if rest.isEmpty():
+            return reduce(DataFrame.union, done).groupBy(*keys).agg(F.sum("only_a").alias("only_a"), F.sum("only_b").alias("only_b"))
+
+
 def differing_paragraphs(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """How many paragraphs differ between two versions, recovered from the difference of their sketches.
 
     ``pairs`` has the columns ``keys``, which name a pair, and the distinct
-    digests ``a`` and ``b`` of its versions; null is no digest.  A pair whose
-    sketches cannot be peeled is dealt to eight sketches by three bits of the
-    digests, each as large as the first; only those that fail are dealt on.
-    Every digest takes part once at each level, so long texts take no more
-    than their share.  Returns ``keys``, ``only_a`` and ``only_b``, the numbers
-    of digests that one version alone has; no pairs give no rows.
+    digests ``a`` and ``b`` of its versions; null is no digest.  Pairs that
+    differ too much for one sketch are retried with more.  Every digest takes
+    part once at each level, so long texts take no more than their share.
+    Returns ``keys``, ``only_a`` and ``only_b``, the numbers of digests that
+    one version alone has; no pairs give no rows.
     """
-    rest = pairs.select(*keys, *(F.coalesce(c, F.array().cast("array<bigint>")).alias(c) for c in ("a", "b")))
-    done, level = [], 0
-    while True:
-        minus = lambda x, y: cell(x["n"] - y["n"], x["key"].bitwiseXOR(y["key"]), x["check"].bitwiseXOR(y["check"]))
-        found = rest.withColumn("found", peeled(F.zip_with(sketch_of(F.col("a"), level), sketch_of(F.col("b"), level), minus), level))
-        clean = ~F.exists("found.cells", lambda c: (c["n"] != 0) | (c["key"] != 0) | (c["check"] != 0))
-        tried = written(
-            found.withColumn("clean", clean).select(
-                *keys, "clean", *(F.when(~F.col("clean"), F.col(c)).alias(c) for c in ("a", "b")),
-                F.size("found.only_a").alias("only_a"), F.size("found.only_b").alias("only_b"),
-            ),
-            "peeled-sketches",
-        )
-        done.append(tried.where("clean").select(*keys, "only_a", "only_b"))
-        failed = tried.where("not clean")
-        if failed.isEmpty():
-            break
-        part = lambda c: F.filter(c, lambda d: F.shiftrightunsigned(d, 3 * level).bitwiseAND(F.lit(SPLIT - 1)) == F.col("part"))
-        rest = failed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLIT - 1)))).select(*keys, part("a").alias("a"), part("b").alias("b"))
-        level += 1
-    return reduce(DataFrame.union, done).groupBy(*keys).agg(F.sum("only_a").alias("only_a"), F.sum("only_b").alias("only_b"))
+    digests = pairs.select(*keys, *(F.coalesce(c, F.array().cast("array<bigint>")).alias(c) for c in ("a", "b")))
+    tried = written(digests.withColumn("found", compared(sketch_of(F.col("a")), sketch_of(F.col("b")))), "compared-sketches")
+    clean = tried.where("found.parts is null").select(*keys, *(F.col(f"found.{c}").cast("long").alias(c) for c in ("only_a", "only_b")))
+    return clean.union(recovered_larger(tried.where("found.parts is not null").select(*keys, "a", "b", "found.parts"), keys))
 
 
 def likeness(size_a: Column, size_b: Column, differing: Column) -> Column:

@@ -129,7 +129,7 @@ def test_fingerprints_are_equal_for_equal_texts_only(spark):
     texts = [*ODD, "One. Two.\nThree", "Two. One.\nThree", "One. Two.\nThree"]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     digests = fingerprints.paragraph_digests(F.col("text"))
-    made = written(table.select("doc_id", fingerprints.fingerprint(fingerprints.whole_hash(F.col("text")), digests).alias("f"), F.size(digests).alias("n")), "fingerprints")
+    made = written(table.select("doc_id", fingerprints.fingerprint(fingerprints.whole_hash(F.col("text")), fingerprints.sketch_of(digests)).alias("f"), F.size(digests).alias("n")), "fingerprints")
     got = {r["doc_id"]: r for r in made.collect()}
     for i, x in enumerate(texts):
         assert got[i]["n"] == len({p for p in re.split(r"\n|(?<=[.!?])[ \t]", x or "") if p})
