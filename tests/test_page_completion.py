@@ -80,3 +80,32 @@ def test_series_that_grows_while_it_is_fetched(spark):
     )
     done = indicators.complete_indicator_pages(spark, landed, indicators.table_page_fetch(answers), Warehouse(spark))
     assert sorted(r["page"] for r in done.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_each_page_is_parsed_once(spark, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        parsed.add(1)
+        return body
+
+    parse_body = reports.parse_body
+    monkeypatch.setattr(reports, "parse_body", lambda body: parse_body(counted(body)))
+    landed = landed_pages(spark, {1: page_body(1, 2, [2025, 2024])})
+    # Made-up answers: each page tells of one more.
+    answers = spark.createDataFrame(
+        [("AAA", "X.Y", 2, p, 200, page_body(p, min(p + 1, 5), [2025 - 2 * p])) for p in range(2, 6)],
+        "country_request string, indicator_request string, per_page int, page int, http_status int, body string",
+    )
+    wh = Warehouse(spark)
+    done = indicators.complete_indicator_pages(spark, landed, indicators.table_page_fetch(answers), wh)
+    assert done.count() == wh.raw("indicator_page_headers").count() == parsed.value == 5
+
+
+def test_envelopes_that_carry_observations(spark):
+    bodies = {"[{}, [null]]": 1, "[{}, [0, 1]]": 2, "[{}, []]": 0, "[{}, null]": 0, '[{}, {"0": 1}]': 0, "[{}, 5]": 0, "[{}]": 0, "{}": 0, "x": 0}
+    rows = spark.createDataFrame(list(bodies.items()), "body string, expected int")
+    found = {r["body"]: r["n_obs"] for r in indicators.flatten.indicator_envelope_filter(rows).collect()}
+    assert found == {body: n for body, n in bodies.items() if n}
+    assert indicators.flatten.indicator_rows_flatten(rows, keep=("body",)).count() == 3
