@@ -1,9 +1,10 @@
-"""A Merkle manifest of a dataset, checked by recursive queries.
+"""A Merkle manifest of a dataset, checked by a recursive query.
 
 Every document is a leaf.  The leaves of each source form a tree with three
 children to a node, and the roots of these trees form one more tree, whose
-root stands for the whole dataset.  The built levels are stored as rows that
-link to their parent; a recursive query climbs from each leaf to the root.
+root stands for the whole dataset.  The trees are built and stored in groups
+of neighbours, several levels at a time; a recursive query climbs from each
+group of leaves to the root, so that its steps handle groups, not leaves.
 """
 
 from __future__ import annotations
@@ -19,21 +20,18 @@ FANOUT = 3
 #: Number of the tree over the roots of all sources.
 TOP = -1
 
-#: Levels climbed by one recursive query.  Every step of it reads all its levels, and the lowest ones hold most of the nodes.
-FLIGHT = 3
+#: Levels that a group of neighbours covers, and the most nodes that it has.
+LEVELS = 5
+GROUP = FANOUT**LEVELS
 
 CLIMB = """
-WITH RECURSIVE climb (tree, leaf_at, node_tree, node_level, node_at, step, siblings, folded) AS (
-    SELECT tree, leaf_at, node_tree, node_level, node_at, step, X'', folded FROM {start}
+WITH RECURSIVE climb (tree, group, parent_tree, parent_layer, parent_at, siblings) AS (
+    SELECT tree, group, parent_tree, parent_layer, parent_at, CAST(array() AS array<struct<before: string, after: string>>) FROM {start}
     UNION ALL
-    SELECT {hint} c.tree, c.leaf_at, r.parent_tree, r.parent_level, r.parent_at, c.step + 1,
-           concat(c.siblings, left(r.hashes, 32 * (c.node_at % {fanout})), substring(r.hashes, 32 * (c.node_at % {fanout}) + 33)),
-           unhex(sha2(lower(hex(concat(left(r.hashes, 32 * (c.node_at % {fanout})), c.folded,
-                                       substring(r.hashes, 32 * (c.node_at % {fanout}) + 33)))), 256))
-    FROM climb c JOIN {runs} r
-      ON r.tree = c.node_tree AND r.level = c.node_level AND r.at = c.node_at DIV {fanout}
+    SELECT c.tree, c.group, w.parent_tree, w.parent_layer, w.parent_at, concat(c.siblings, w.siblings)
+    FROM climb c JOIN {ways} w ON w.tree = c.parent_tree AND w.layer = c.parent_layer AND w.at = c.parent_at
 )
-SELECT * FROM climb WHERE {arrived}
+SELECT tree, group, siblings AS above FROM climb WHERE parent_tree = {top} AND parent_layer = {layers}
 """
 
 
@@ -67,30 +65,67 @@ def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFr
     return dealt.withColumn("_place", place).join(bases, [group, "_range"]).withColumn(name, F.col("_base") + F.col("_place")).drop("_range", "_place", "_base")
 
 
-def next_level(nodes: DataFrame) -> DataFrame:
-    """Runs of up to three nodes: ``tree``, ``at``, the ``hashes`` of the children, and how many ``nodes`` the tree has now."""
-    child = lambda k: F.coalesce(F.max(F.when(F.col("at") % FANOUT == k, F.col("hash"))), F.lit(b""))
-    return nodes.groupBy("tree", F.floor(F.col("at") / FANOUT).alias("run")).agg(
-        F.concat(*map(child, range(FANOUT))).alias("hashes"), F.max(F.ceil(F.col("nodes") / FANOUT)).alias("nodes")
-    ).withColumnRenamed("run", "at")
+def next_level(nodes: Column) -> Column:
+    """Hashes of all runs of up to three ``nodes``, an array of hashes as text."""
+    return F.transform(F.sequence(F.lit(1), F.size(nodes), F.lit(FANOUT)), lambda k: F.sha2(F.array_join(F.slice(nodes, k, FANOUT), ""), 256))
 
 
-def built(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
-    """All runs of the trees over ``leaves`` (``tree``, ``at``, ``hash``, ``nodes``), and the root of each tree.
+def levels() -> Column:
+    """The levels of a group from its members up to the one node above them; a tree ends at its first level of one node."""
+    height = sum((F.col("nodes") > FANOUT**k).cast("int") for k in range(LEVELS))
+    lowest = F.transform("members", lambda m: hex_text(m["hash"]))
+    steps = F.slice(F.array(*map(F.lit, range(LEVELS))), F.lit(1), height)
+    return F.aggregate(steps, F.array(lowest), lambda found, _: F.concat(found, F.array(next_level(F.element_at(found, -1)))))
 
-    Runs of the level below have ``level`` 0.  A tree is done when one node is left.
+
+def siblings(place: Column) -> Column:
+    """The hashes ``before`` and ``after`` a member on each of its group's ``levels``, as text."""
+
+    def beside(level: Column, k: Column) -> Column:
+        at = F.floor(place / F.pow(F.lit(FANOUT), k)).cast("int")
+        earlier = at % FANOUT
+        return F.struct(
+            F.array_join(F.slice(level, at - earlier + 1, earlier), "").alias("before"),
+            F.array_join(F.slice(level, at + 2, FANOUT - 1 - earlier), "").alias("after"),
+        )
+
+    return F.transform(F.slice("levels", F.lit(1), F.size("levels") - 1), beside)
+
+
+def built(leaves: DataFrame, *more: str) -> tuple[list[DataFrame], DataFrame]:
+    """The trees over ``leaves`` (``tree``, ``at``, ``hash``, ``nodes`` of the tree) in layers of groups, and the root of each tree.
+
+    The nodes above the groups of one layer are the members of the next one.
+    Members of the lowest layer keep the columns named in ``more``.
     """
-    levels, roots, nodes, level = [], [], leaves, 0
+    layers, roots, nodes = [], [], leaves
     while True:
-        roots.append(nodes.where("nodes = 1").select("tree", "hash"))
-        rest = nodes.where("nodes > 1")
-        if rest.isEmpty():
-            break
-        runs = written(next_level(rest).withColumn("level", F.lit(level)), "tree-level")
-        levels.append(runs)
-        nodes = runs.select("tree", "at", hashed(hex_text(F.col("hashes"))).alias("hash"), "nodes")
-        level += 1
-    return levels, written(reduce(DataFrame.union, roots), "tree-roots")
+        members = F.sort_array(F.collect_list(F.struct("at", "hash", *more))).alias("members")
+        groups = written(nodes.groupBy("tree", F.floor(F.col("at") / GROUP).alias("group")).agg(members, F.max("nodes").alias("nodes")), "tree-groups")
+        layers.append(groups)
+        above = groups.select("tree", F.col("group").alias("at"), F.unhex(F.element_at(levels(), -1)[0]).alias("hash"), F.ceil(F.col("nodes") / GROUP).alias("nodes"))
+        roots.append(above.where("nodes = 1").select("tree", "hash"))
+        nodes, more = above.where("nodes > 1"), ()
+        if nodes.isEmpty():
+            return layers, written(reduce(DataFrame.union, roots), "tree-roots")
+
+
+def linked(groups: DataFrame, layer: int) -> DataFrame:
+    """Add the place of the node above each group; the root of a source is a member of the top tree."""
+    last = (F.col("nodes") <= GROUP) & (F.col("tree") != TOP)
+    return groups.withColumns({
+        "parent_tree": F.when(last, TOP).otherwise(F.col("tree")),
+        "parent_layer": F.when(last, 0).otherwise(layer + 1),
+        "parent_at": F.when(last, F.col("tree")).otherwise(F.col("group")),
+    })
+
+
+def ways(groups: DataFrame, layer: int) -> DataFrame:
+    """For each member of the groups the node above its group, and the siblings on the way there."""
+    members = F.transform("members", lambda m, k: F.struct(m["at"].alias("at"), siblings(k).alias("siblings")))
+    return linked(groups, layer).withColumn("levels", levels()).select(
+        "tree", F.lit(layer).alias("layer"), "parent_tree", "parent_layer", "parent_at", F.inline(members)
+    )
 
 
 def checked_manifest(documents: DataFrame, altered: Column) -> DataFrame:
@@ -117,60 +152,36 @@ def checked_manifest(documents: DataFrame, altered: Column) -> DataFrame:
     sizes = leaves.groupBy("key").agg((F.max("at") + 1).alias("nodes")).withColumn("all", F.lit(0))
     sources = written(numbered(sizes, "all", ["key"], "tree").select("key", "tree", "nodes"), "sources")
     leaves = written(leaves.join(sources, "key").drop("key"), "leaves")
-    levels, subroots = built(leaves.select("tree", "at", "hash", "nodes"))
+    layers, subroots = built(leaves, "doc_id", "changed")
     n_sources = subroots.count()
     if not n_sources:
         return leaves.select("doc_id", *(F.lit("").alias(c) for c in ("leaf", "subroot", "root", "proof", "folded_root")), F.lit(True).alias("verified"))
     top = subroots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("at"), "hash", F.lit(n_sources).cast("long").alias("nodes"))
-    top_levels, root = built(top)
-
-    # A node is known by its tree, level and place; the root of a source by its place in the top tree.
-    def linked(runs: DataFrame) -> DataFrame:
-        last = (F.col("nodes") == 1) & (F.col("tree") != TOP)
-        return runs.select(
-            "tree", "level", "at", "hashes",
-            F.when(last, TOP).otherwise(F.col("tree")).alias("parent_tree"),
-            F.when(last, 0).otherwise(F.col("level") + 1).alias("parent_level"),
-            F.when(last, F.col("tree")).otherwise(F.col("at")).alias("parent_at"),
-        )
-
-    alone = F.col("nodes") == 1
-    start = leaves.select(
-        "tree", F.col("at").alias("leaf_at"), F.when(alone, TOP).otherwise(F.col("tree")).alias("node_tree"), F.lit(0).alias("node_level"),
-        F.when(alone, F.col("tree")).otherwise(F.col("at")).alias("node_at"), F.lit(0).alias("step"), F.coalesce("changed", "hash").alias("folded"),
-    )
-    flights, waiting, at_top = [], start.where(F.col("node_tree") != TOP), [start.where(F.col("node_tree") == TOP)]
-    for i in range(0, len(levels), FLIGHT):
-        # Few nodes of the higher levels are left, but the lowest grow with the leaves.
-        flights.append(climbed(waiting, list(map(linked, levels[i : i + FLIGHT])), f"node_tree = {TOP} OR node_level = {i + FLIGHT}", "" if i else "/*+ MERGE(r) */"))
-        waiting = flights[-1].where(F.col("node_tree") != TOP)
-        at_top.append(flights[-1].where(F.col("node_tree") == TOP))
-    waiting = reduce(DataFrame.union, (rows.select(*start.columns) for rows in at_top))
-    for i in range(0, len(top_levels), FLIGHT):
-        waiting = climbed(waiting, list(map(linked, top_levels[i : i + FLIGHT])), f"node_level = {min(i + FLIGHT, len(top_levels))}")
-        flights.append(waiting)
-    # A dataset of one leaf has no way to go.
-    steps = reduce(DataFrame.union, flights) if flights else start.withColumn("siblings", F.lit(b""))
-    paths = steps.groupBy("tree", F.col("leaf_at").alias("at")).agg(
-        F.max_by("folded", "step").alias("folded"), F.sort_array(F.collect_list(F.struct("step", "siblings"))).alias("steps")
-    )
-    top_hash = F.lit(root.first()["hash"]).cast("binary")
-    proof = F.array_join(F.transform("steps", lambda s: hex_text(s["siblings"])), "")
-    # Leaves grow with the dataset, so they are never broadcast.
-    return leaves.hint("merge").join(paths, ["tree", "at"]).join(subroots.withColumnRenamed("hash", "subroot"), "tree").select(
-        "doc_id", hex_text(F.col("hash")).alias("leaf"), hex_text(F.col("subroot")).alias("subroot"), hex_text(top_hash).alias("root"),
-        proof.alias("proof"), hex_text(F.col("folded")).alias("folded_root"), (F.col("folded") == top_hash).alias("verified"),
-    )
-
-
-def climbed(start: DataFrame, levels: list[DataFrame], arrived: str, hint: str = "") -> DataFrame:
-    """Where the nodes of ``start`` arrive above the stored ``levels``, with the siblings met on the way, by one recursive query."""
-    runs = reduce(DataFrame.union, levels)
+    top_layers, root = built(top)
+    root_text = F.lit(root.first()["hash"].hex())
+
+    upper = [ways(groups, k) for k, groups in enumerate(layers) if k] + [ways(groups, k) for k, groups in enumerate(top_layers)]
+    above = climbed(linked(layers[0], 0), written(reduce(DataFrame.union, upper), "ways"), len(top_layers))
+    members = F.transform("members", lambda m, k: F.struct(
+        m["doc_id"].alias("doc_id"), hex_text(m["hash"]).alias("leaf"), hex_text(F.coalesce(m["changed"], m["hash"])).alias("checked"), siblings(k).alias("within"),
+    ))
+    checked = layers[0].join(above.join(subroots.withColumnRenamed("hash", "subroot"), "tree"), ["tree", "group"]).withColumn("levels", levels()).select(
+        "subroot", "above", F.inline(members)
+    ).withColumn("way", F.concat("within", "above"))
+    return checked.select(
+        "doc_id", "leaf", hex_text(F.col("subroot")).alias("subroot"), root_text.alias("root"),
+        F.array_join(F.transform("way", lambda s: F.concat(s["before"], s["after"])), "").alias("proof"),
+        F.aggregate("way", F.col("checked"), lambda node, s: F.sha2(F.concat(s["before"], node, s["after"]), 256)).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def climbed(start: DataFrame, ways: DataFrame, layers: int) -> DataFrame:
+    """The siblings ``above`` each group of ``start`` on its way to the root over the ``layers`` of the top tree, by a recursive query."""
     spark = start.sparkSession
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")
     try:
-        return written(spark.sql(CLIMB.replace("{hint}", hint).replace("{arrived}", arrived), start=start, runs=runs, fanout=FANOUT), "climb")
+        return written(spark.sql(CLIMB, start=start, ways=ways, top=TOP, layers=layers), "climb")
     finally:
         spark.conf.set(limit, before)

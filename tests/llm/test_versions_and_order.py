@@ -104,6 +104,32 @@ def test_manifest_equals_plain_python(spark, sources):
     assert manifest.checked_manifest(table.limit(0), altered).count() == 0
 
 
+def test_manifest_climbs_from_groups_of_leaves(spark, monkeypatch):
+    """Trees over more leaves and more sources than one group holds; only groups climb."""
+    sizes = {}
+
+    def counted(rows, label):
+        found = written(rows, label)
+        sizes[label] = found.count()
+        return found
+
+    monkeypatch.setattr(manifest, "written", counted)
+    rows = [(i, f"text {i}", "large" if i < 800 else f"small {i:04}", None, i) for i in range(1100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    altered = F.when(F.col("doc_id") % 10 == 0, F.lit("changed"))
+    hashes = [leaf((i, source, lang, n, text)) for i, text, source, lang, n in rows]
+    large = levels(hashes[:800])
+    top = levels([large[-1][0], *hashes[800:]])
+    expected = {}
+    for i, text, source, lang, n in rows:
+        checked = leaf((i, source, lang, n, "changed")) if i % 10 == 0 else hashes[i]
+        below, subroot = way_up(large, i, checked) if i < 800 else ([], checked)
+        above, root = way_up(top, max(0, i - 799), subroot)
+        expected[i] = (hashes[i], large[-1][0] if i < 800 else hashes[i], top[-1][0], "".join(below + above), root, i % 10 != 0)
+    assert {r[0]: tuple(r)[1:] for r in manifest.checked_manifest(table, altered).collect()} == expected
+    assert sizes["climb"] == 4 + 300
+
+
 def test_manifest_of_one_row(spark):
     table = spark.createDataFrame([(1, None, None, None, None)], "doc_id long, text string, source string, lang string, n_chars long")
     row = manifest.checked_manifest(table, F.lit(None).cast("string")).first()
